@@ -3,6 +3,7 @@
 from plantgrid.functions.columns import (
     bucket_start,
     day_of,
+    epoch_micros,
     epoch_seconds,
     nan_to_null,
     point_from_file_name,
@@ -13,6 +14,7 @@ from plantgrid.functions.columns import (
 __all__ = [
     "bucket_start",
     "day_of",
+    "epoch_micros",
     "epoch_seconds",
     "nan_to_null",
     "point_from_file_name",

@@ -41,6 +41,17 @@ def epoch_seconds(c: ColumnOrName) -> Column:
     )
 
 
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00:00, reading the wall-clock time as UTC."""
+    c = _col(c).cast("timestamp_ntz")
+    whole = (
+        F.unix_date(F.to_date(c)).cast("long") * F.lit(86_400)
+        + F.hour(c) * F.lit(3_600)
+        + F.minute(c) * F.lit(60)
+    ) * F.lit(1_000_000)
+    return whole + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+
+
 def seconds_to_timestamp(c: ColumnOrName) -> Column:
     """Inverse of epoch_seconds: a TIMESTAMP_NTZ holding that wall-clock time."""
     return F.timestamp_add("SECOND", _col(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

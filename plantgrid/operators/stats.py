@@ -216,9 +216,13 @@ def point_coverage_daily(readings: DataFrame, step: int = 20) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_length: int = 30) -> DataFrame:
     """Runs of at least min_length consecutive dates on which a point reports one value."""
+    return equal_value_runs(per_date_means(readings), min_length)
+
+
+def equal_value_runs(reduced: DataFrame, min_length: int = 30) -> DataFrame:
+    """Maximal runs of equal consecutive values in (point, date, value) rows, unique per date."""
     from plantgrid.operators.ordered import running_sum
 
-    reduced = per_date_means(readings)
     prev = with_previous(reduced, ["point"], "date", ["value"])
     starts = prev.withColumn(
         "_start",

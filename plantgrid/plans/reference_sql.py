@@ -761,3 +761,82 @@ GROUP BY r.feature
 )
 
 FEATURE_TABLE_SQL = FINAL_RESULT_SQL
+
+# ------------------------------------------------------------------ streams and merges
+
+STREAMED_POINT_STATISTICS_SQL = f"""
+SELECT point, count(*) AS rows, count(v) AS "values", max(v) AS max_value, min(v) AS min_value,
+       avg(v) AS avg_value, max(loaded_at) AS last_loaded_at
+FROM (SELECT point, {_NAN} AS v, loaded_at FROM sensor_readings)
+GROUP BY point
+"""
+
+OUT_OF_BOUNDS_ALERTS_SQL = f"""
+WITH b AS (SELECT name AS point, min("min") AS lo, max("max") AS hi FROM sensor_bounds GROUP BY name),
+v AS (SELECT point, date, {_NAN} AS value, loaded_at FROM sensor_readings)
+SELECT v.point, v.date, v.value,
+       CASE WHEN v.value < b.lo THEN b.lo ELSE b.hi END AS bound,
+       CASE WHEN v.value < b.lo THEN 'below' ELSE 'above' END AS side,
+       v.loaded_at
+FROM v JOIN b ON v.point = b.point
+WHERE v.value IS NOT NULL AND (v.value < b.lo OR v.value > b.hi)
+"""
+
+FIRST_DELIVERIES_SQL = """
+SELECT point, date, value, row_number, status, loaded_at
+FROM sensor_readings
+QUALIFY row_number() OVER (
+    PARTITION BY point, date, value
+    ORDER BY loaded_at ASC, status DESC NULLS LAST, row_number DESC NULLS LAST) = 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH late AS (
+    SELECT point, date, loaded_at,
+           (epoch_us(loaded_at) - epoch_us(date)) / 3600000000.0 AS delay
+    FROM sensor_readings
+)
+SELECT point, CAST(loaded_at AS DATE) AS load_day, count(*) AS late_rows,
+       max(delay) AS max_delay_hours, min(date) AS oldest_date
+FROM late WHERE delay > 24
+GROUP BY point, CAST(loaded_at AS DATE)
+"""
+
+RESAMPLED_AFTER_MERGE_SQL = (
+    "WITH"
+    + _CLEAN_LINES
+    + f""",
+converted AS (
+    SELECT file_name, line_no,
+           translate(split_part(file_name, '_20', 1), '-/', '__') AS point,
+           {_PARSED_DATE} AS date,
+           CASE WHEN regexp_full_match(f3, {_DECIMAL}) THEN TRY_CAST(f3 AS DOUBLE) END AS value
+    FROM data
+),
+new_rows AS (
+    SELECT point, date, value FROM converted WHERE date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY point, date ORDER BY file_name DESC, line_no DESC) = 1
+),
+merged AS (
+    SELECT s.point, s.date, s.value FROM sensor_readings s
+    WHERE NOT EXISTS (SELECT 1 FROM new_rows n WHERE n.point = s.point AND n.date = s.date)
+    UNION ALL
+    SELECT point, date, value FROM new_rows
+),
+point_bounds AS (
+    SELECT name AS point, min("min") AS lo, max("max") AS hi FROM sensor_bounds GROUP BY name
+),
+kept AS (
+    SELECT point, date, {_NAN} AS v FROM merged
+    WHERE date BETWEEN TIMESTAMP '2017-05-01 00:00:00' AND TIMESTAMP '2019-12-20 00:00:00'
+),
+bounded AS (
+    SELECT k.point, k.date,
+           CASE WHEN k.v > b.hi THEN b.hi WHEN k.v < b.lo THEN b.lo ELSE k.v END AS v
+    FROM kept k LEFT JOIN point_bounds b ON k.point = b.point
+)
+SELECT point, time_bucket(INTERVAL '{NATIVE_STEP} seconds', date, TIMESTAMP '1970-01-01') AS date,
+       avg(v) AS value
+FROM bounded GROUP BY 1, 2
+"""
+)

@@ -49,8 +49,17 @@ CASES = [
 ]
 
 
+PROJECTION_FAILS_ON_ODD = {jobs.final_output, jobs.normalized_stats}
+
+
 @pytest.mark.parametrize("job,sql,key,tol", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_job_matches_reference(spark, data_root, tables, job, sql, key, tol):
     folder = f"{data_root}/{tables}"
+    if tables == "odd" and job in PROJECTION_FAILS_ON_ODD:
+        # The odd catalog lists features with neither members nor a derivation, so the
+        # result has no column for them and the catalog projection must stop the run.
+        with pytest.raises(KeyError, match="columns missing"):
+            job(spark, folder).collect()
+        return
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), key, tol)
