@@ -322,7 +322,8 @@ def filled_wide_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
 def derived_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
     """Filled wide table with ratios and extra coal, persisted (the later stages re-read it)."""
     wide = _persisted(spark, wide_table(spark, folder, step), "wide")
-    return _persisted(spark, derive_table(wide, step), "derived")
+    derived = derive_table(wide, step, persist=lambda df, name: _persisted(spark, df, name))
+    return _persisted(spark, derived, "derived")
 
 
 def derive_features(spark: SparkSession, folder: str, step: int = GRID_STEP) -> DataFrame:
