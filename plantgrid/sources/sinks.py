@@ -63,6 +63,14 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a new Parquet table; with partition_by, one folder per partition value.
+
+    Before a partitioned write the rows are rebalanced on the partition columns: files
+    are written per partition value, and adaptive execution splits a hot value over
+    several tasks and merges small ones, so one point never lands in a single task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
