@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null, round_half_even
 from plantgrid.operators.ordered import with_previous
+from plantgrid.sources.tables import broadcast_checked
 
 
 def _values(readings: DataFrame) -> DataFrame:
@@ -90,25 +91,51 @@ def describe_extended(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_point_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles and median of each point's values (a bounded-size sketch)."""
+QUANTILES = (0.25, 0.5, 0.75)
+# Offsets around each quantile at which the sketch proposes candidate values.
+CANDIDATE_OFFSETS = (-0.009, -0.006, -0.003, 0.0, 0.003)
+
+
+def approx_point_quantiles(readings: DataFrame, accuracy: int = 10_000, rank_error: float = 0.01) -> DataFrame:
+    """Approximate quartiles and median per point, each one of the point's values.
+
+    A quantile sketch (bounded size per point) proposes a few candidate values around
+    each quantile; one more pass counts, for every candidate, the values at or below it,
+    and the candidate whose count is closest to q * n, within q * n +- rank_error * n,
+    is kept. The count pass matters when a run of equal values (a stuck sensor) straddles
+    the quantile: the sketch's value then has far more values at or below it than q * n,
+    and the value just below the run is the one within the rank bound. When a run is so
+    long that no value is within the bound, the candidate closest to q * n is kept.
+    """
     v = F.col("value")
-    return (
-        _values(readings)
-        .where(v.isNotNull())
-        .groupBy("point")
-        .agg(
-            F.count(v).alias("values"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q"),
-        )
-        .select(
-            "point",
-            "values",
-            F.col("q")[0].alias("p25"),
-            F.col("q")[1].alias("p50"),
-            F.col("q")[2].alias("p75"),
-        )
+    probs = [min(max(q + o, 0.0), 1.0) for q in QUANTILES for o in CANDIDATE_OFFSETS]
+    values = _values(readings).where(v.isNotNull())
+    sketch = values.groupBy("point").agg(
+        F.count(v).alias("values"), F.percentile_approx(v, probs, accuracy).alias("cand")
+    )
+    counted = values.join(broadcast_checked(sketch.select("point", "cand")), "point").groupBy("point").agg(
+        *[F.count_if(v <= F.col("cand")[i]).alias(f"le{i}") for i in range(len(probs))]
     )
+    per_point = sketch.join(counted, "point")
+    k = len(CANDIDATE_OFFSETS)
+    out = []
+    for qi, q in enumerate(QUANTILES):
+        n = F.col("values")
+        target = F.lit(q) * n
+        options = []
+        for j in range(k):
+            i = qi * k + j
+            le = F.col(f"le{i}")
+            ok = (le >= target - F.lit(rank_error) * n) & (le <= target + F.lit(rank_error) * n + 1)
+            options.append(
+                F.struct(
+                    (~ok).cast("int").alias("outside"),
+                    F.abs(le - target).alias("miss"),
+                    F.col("cand")[i].alias("value"),
+                )
+            )
+        out.append(F.array_min(F.array(*options))["value"].alias(f"p{int(q * 100)}"))
+    return per_point.select("point", "values", *out)
 
 
 def approx_distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
