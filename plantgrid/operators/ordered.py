@@ -28,7 +28,13 @@ DAY_SECONDS = 86_400
 
 
 def with_chunk(df: DataFrame, order: str, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add the time chunk of each row: epoch seconds of ``order`` divided by the chunk length."""
+    """Add the time chunk of each row: epoch seconds of ``order`` divided by the chunk length.
+
+    A chunk column already present (kept by an earlier ordered operation with the same
+    chunk length) is reused, so the next window runs on the same partitioning.
+    """
+    if CHUNK in df.columns:
+        return df
     return df.withColumn(CHUNK, F.floor(epoch_seconds(F.col(order)) / F.lit(chunk_seconds)))
 
 
@@ -55,12 +61,14 @@ def forward_fill(
     columns: Sequence[str],
     backward: bool = True,
     chunk_seconds: int = DAY_SECONDS,
+    keep_chunk: bool = False,
 ) -> DataFrame:
     """Carry the latest earlier non-null value forward in ``order`` within each key.
 
     With ``backward`` the leading gap then takes the key's earliest non-null value,
     which is what a backward fill after a forward fill does. A value is NULL only when
-    its key has no non-null value at all.
+    its key has no non-null value at all. With ``keep_chunk`` the chunk column stays in
+    the output for a following ordered operation.
     """
     keys, columns = list(keys), list(columns)
     data = with_chunk(df, order, chunk_seconds)
@@ -91,8 +99,10 @@ def forward_fill(
         if c in columns:
             parts = [F.col(c), F.col(f"_carry_{c}")] + ([F.col(f"_lead_{c}")] if backward else [])
             out.append(F.coalesce(*parts).alias(c))
-        else:
+        elif c != CHUNK:
             out.append(F.col(c))
+    if keep_chunk:
+        out.append(F.col(CHUNK))
     return joined.select(*out)
 
 
@@ -217,4 +227,5 @@ def next_in_order(
         *keys, CHUNK, F.lead("_start").over(_over_chunks(keys)).alias("_next_start")
     )
     joined = local.join(carries, [*keys, CHUNK], "left")
-    return joined.select(*df.columns, F.coalesce(F.col("_lead"), F.col("_next_start")).alias(name))
+    cols = [c for c in df.columns if c != CHUNK]
+    return joined.select(*cols, F.coalesce(F.col("_lead"), F.col("_next_start")).alias(name))

@@ -80,12 +80,12 @@ def regular_grid(
     """
     keys = list(keys)
     spread = list(spread) if spread is not None else keys
-    filled = forward_fill(series.withColumn("filled", F.col("value")), keys, "date", ["filled"])
+    filled = forward_fill(series.withColumn("filled", F.col("value")), keys, "date", ["filled"], keep_chunk=True)
     with_next = next_in_order(filled, keys, "date", "_next")
     s0 = epoch_seconds("date")
     s1 = F.coalesce(epoch_seconds("_next"), s0 + F.lit(step))
     spans = with_next.select(
-        *[c for c in filled.columns if c not in ("date",)],
+        *[c for c in filled.columns if c not in ("date", "_chunk")],
         s0.alias("_s0"),
         s1.alias("_s1"),
     )
