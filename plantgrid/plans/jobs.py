@@ -359,3 +359,22 @@ def final_output(spark: SparkSession, folder: str, step: int = GRID_STEP) -> Dat
 
 def normalized_stats(spark: SparkSession, folder: str, step: int = GRID_STEP) -> DataFrame:
     return scaled_stats(result_table(spark, folder, step), tables.catalog(spark, folder))
+
+
+def resample_bounding_modes(spark: SparkSession, folder: str, step: int = NATIVE_STEP) -> DataFrame:
+    """Bucket means per point under each bounding mode, side by side.
+
+    clipped_mean bounds values to the point's range, nulled_mean leaves out values
+    outside it, and kept_rows counts the readings the drop mode keeps; buckets where the
+    modes differ show how much the bounding choice moves a series.
+    """
+    kept = resample_ops.in_period(tables.readings(spark, folder).select("point", "date", "value"))
+    bounded = bounds_ops.bound_values(kept, tables.bounds(spark, folder))
+    from plantgrid.functions import bucket_start
+
+    return bounded.groupBy("point", bucket_start("date", step).alias("date")).agg(
+        F.avg("clipped").alias("clipped_mean"),
+        F.avg("nulled").alias("nulled_mean"),
+        F.count_if(F.col("in_bounds")).alias("kept_rows"),
+        F.count(F.lit(1)).alias("rows"),
+    )

@@ -840,3 +840,19 @@ SELECT point, time_bucket(INTERVAL '{NATIVE_STEP} seconds', date, TIMESTAMP '197
 FROM bounded GROUP BY 1, 2
 """
 )
+
+BOUNDING_MODE_MEANS_SQL = f"""
+WITH b AS (SELECT name AS point, min("min") AS lo, max("max") AS hi FROM sensor_bounds GROUP BY name),
+v AS (
+    SELECT point, date, {_NAN} AS value FROM sensor_readings
+    WHERE date BETWEEN TIMESTAMP '2017-05-01 00:00:00' AND TIMESTAMP '2019-12-20 00:00:00'
+)
+SELECT v.point, time_bucket(INTERVAL '{NATIVE_STEP} seconds', v.date, TIMESTAMP '1970-01-01') AS date,
+       avg(CASE WHEN v.value > b.hi THEN b.hi WHEN v.value < b.lo THEN b.lo ELSE v.value END) AS clipped_mean,
+       avg(CASE WHEN v.value < b.lo OR v.value > b.hi THEN NULL ELSE v.value END) AS nulled_mean,
+       count(*) FILTER (WHERE v.value IS NOT NULL
+                        AND NOT (coalesce(v.value < b.lo, false) OR coalesce(v.value > b.hi, false))) AS kept_rows,
+       count(*) AS rows
+FROM v LEFT JOIN b ON v.point = b.point
+GROUP BY 1, 2
+"""

@@ -46,6 +46,7 @@ CASES = [
     (jobs.gate_counts, ref.GATE_COUNTS_SQL, ["stage"], 0),
     (jobs.final_output, ref.FINAL_RESULT_SQL, ["feature", "date"], 1.0001e-4),
     (jobs.normalized_stats, ref.NORMALIZED_STATISTICS_SQL, ["feature"], 1e-6),
+    (jobs.resample_bounding_modes, ref.BOUNDING_MODE_MEANS_SQL, ["point", "date"], 1e-9),
 ]
 
 
