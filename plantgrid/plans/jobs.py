@@ -55,15 +55,16 @@ def convert_exports_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings from the raw export lines, written as Parquet partitioned by point."""
     rows = exports.convert_lines(tables.export_lines(spark, folder))
     out = sinks.write_parquet(rows, f"{run_folder(spark, 'readings')}/readings", ["point"])
-    return spark.read.parquet(out).select(*exports.READINGS_COLUMNS)
+    return sinks.read_parquet(spark, out, rows.schema).select(*exports.READINGS_COLUMNS)
 
 
 def quarantine_bad_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that fail a parse check, with the first failing check, written to a quarantine table."""
     lines = tables.export_lines(spark, folder)
     run = run_folder(spark, "quarantine")
-    bad = sinks.write_parquet(exports.quarantined_lines(lines), f"{run}/quarantine")
-    return spark.read.parquet(bad)
+    quarantined = exports.quarantined_lines(lines)
+    bad = sinks.write_parquet(quarantined, f"{run}/quarantine")
+    return sinks.read_parquet(spark, bad, quarantined.schema)
 
 
 # ---------------------------------------------------------------- lab results
@@ -75,7 +76,7 @@ def ingest_lab_results(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "lab-readings")
     target = f"{run}/readings"
     rows.write.mode("append").partitionBy("point").parquet(target)
-    return spark.read.parquet(target).select("point", "row_number", "date", "value", "status")
+    return sinks.read_parquet(spark, target, rows.schema).select("point", "row_number", "date", "value", "status")
 
 
 def lab_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,10 +176,9 @@ def resampled(spark: SparkSession, folder: str, step: int = NATIVE_STEP) -> Data
 
 def resample_points(spark: SparkSession, folder: str, step: int = NATIVE_STEP) -> DataFrame:
     """Bounded bucket means per point, written as one series per point."""
-    out = sinks.write_parquet(
-        resampled(spark, folder, step), f"{run_folder(spark, 'resample')}/series", ["point"]
-    )
-    return spark.read.parquet(out).select("point", "date", "value")
+    series = resampled(spark, folder, step)
+    out = sinks.write_parquet(series, f"{run_folder(spark, 'resample')}/series", ["point"])
+    return sinks.read_parquet(spark, out, series.schema).select("point", "date", "value")
 
 
 def apply_range_rules(spark: SparkSession, folder: str, step: int = NATIVE_STEP) -> DataFrame:
@@ -244,7 +244,7 @@ def export_points(spark: SparkSession, folder: str, step: int = NATIVE_STEP, fea
     run = run_folder(spark, "export-points")
     sinks.write_parquet(rounded, f"{run}/points.parquet")
     sinks.write_csv(rounded, f"{run}/points.csv", sort_by=["date"])
-    return unpivot_wide(spark.read.parquet(f"{run}/points.parquet"), name="point")
+    return unpivot_wide(sinks.read_parquet(spark, f"{run}/points.parquet", rounded.schema), name="point")
 
 
 # ---------------------------------------------------------------- features
@@ -258,7 +258,7 @@ def fuse_features(spark: SparkSession, folder: str, step: int = GRID_STEP) -> Da
     """Regular series of every sensor feature, written one series per feature."""
     fused = fuse(filtered_series(spark, folder, step), tables.catalog(spark, folder), step)
     out = sinks.write_parquet(fused, f"{run_folder(spark, 'features')}/series", ["feature"])
-    return spark.read.parquet(out).select("feature", "date", "value")
+    return sinks.read_parquet(spark, out, fused.schema).select("feature", "date", "value")
 
 
 def feature_series(spark: SparkSession, folder: str, step: int) -> DataFrame:
@@ -277,8 +277,9 @@ def wide_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
 
 def align_features(spark: SparkSession, folder: str, step: int = GRID_STEP) -> DataFrame:
     """The wide table on the anchor's timestamps, written, and returned unpivoted."""
-    out = sinks.write_parquet(wide_table(spark, folder, step), f"{run_folder(spark, 'wide')}/wide")
-    return unpivot_wide(spark.read.parquet(out))
+    wide = wide_table(spark, folder, step)
+    out = sinks.write_parquet(wide, f"{run_folder(spark, 'wide')}/wide")
+    return unpivot_wide(sinks.read_parquet(spark, out, wide.schema))
 
 
 def describe_features(spark: SparkSession, folder: str, step: int = GRID_STEP) -> DataFrame:
@@ -312,7 +313,7 @@ def feature_coverage(spark: SparkSession, folder: str, step: int = GRID_STEP) ->
 
 def _persisted(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = sinks.write_parquet(df, f"{run_folder(spark, name)}/{name}")
-    return spark.read.parquet(out)
+    return sinks.read_parquet(spark, out, df.schema)
 
 
 def filled_wide_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
@@ -348,7 +349,7 @@ def result_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
     result = final_table(derived_table(spark, folder, step), names)
     run = run_folder(spark, "result")
     sinks.write_parquet(result, f"{run}/result.parquet")
-    stored = spark.read.parquet(f"{run}/result.parquet")
+    stored = sinks.read_parquet(spark, f"{run}/result.parquet", result.schema)
     sinks.write_csv(stored, f"{run}/result.csv", sort_by=["date"])
     return stored
 

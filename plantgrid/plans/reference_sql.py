@@ -684,9 +684,11 @@ FROM series GROUP BY feature
 FEATURE_COVERAGE_SQL = (
     _features(GRID_STEP)
     + """
-SELECT feature, count(*) AS anchor_rows, count(value) AS present,
-       CASE WHEN count(*) > 0 THEN count(value) / count(*) END AS share
-FROM aligned GROUP BY feature
+SELECT f.chn AS feature, (SELECT count(*) FROM anchor_dates) AS anchor_rows, count(a.value) AS present,
+       CASE WHEN (SELECT count(*) FROM anchor_dates) > 0
+            THEN count(a.value) / (SELECT count(*) FROM anchor_dates) END AS share
+FROM sensor_features f LEFT JOIN aligned a ON a.feature = f.chn
+GROUP BY f.chn
 """
 )
 
@@ -712,9 +714,9 @@ EXTRA_COAL_FIT_SQL = (
 xy AS (SELECT unit_load AS x, {_FEEDS_SUM} AS y FROM wide WHERE unit_load IS NOT NULL AND ({_FEEDS_SUM}) IS NOT NULL),
 line AS (SELECT regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_count(y, x) AS rows FROM xy)
 SELECT l.slope, l.intercept, l.rows,
-       CASE WHEN l.slope IS NOT NULL THEN sqrt(avg(power(xy.y - (l.slope * xy.x + l.intercept), 2))) END AS rmse
-FROM line l, xy
-GROUP BY l.slope, l.intercept, l.rows
+       CASE WHEN l.slope IS NOT NULL THEN
+           (SELECT sqrt(avg(power(xy.y - (l.slope * xy.x + l.intercept), 2))) FROM xy) END AS rmse
+FROM line l
 """
 )
 
@@ -751,12 +753,12 @@ FINAL_RESULT_SQL = _result(GRID_STEP) + "\nSELECT feature, date, value FROM resu
 NORMALIZED_STATISTICS_SQL = (
     _result(GRID_STEP)
     + """
-SELECT r.feature, count(r.value) AS rows,
+SELECT c.chn AS feature, count(r.value) AS rows,
        avg((r.value - c."min") / (c."max" - c."min")) AS mean,
        stddev_samp((r.value - c."min") / (c."max" - c."min")) AS std
-FROM result r JOIN feature_catalog c ON c.chn = r.feature
-WHERE c."max" > c."min"
-GROUP BY r.feature
+FROM feature_catalog c LEFT JOIN result r ON c.chn = r.feature
+WHERE c."max" > c."min" AND c.chn <> 'date'
+GROUP BY c.chn
 """
 )
 

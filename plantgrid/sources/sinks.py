@@ -78,6 +78,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table written here; with its schema, an empty table reads back as empty."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
     """A CSV twin with a header; with sort_by the files are range-partitioned and sorted,
     so reading the part files in name order gives the rows in that order."""
