@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
+from plantgrid.llm.packing import placed, token_pieces
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
 from plantgrid.llm.texts import load
 
@@ -42,3 +43,10 @@ def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of three or more lines that stand in earlier text."""
     found = drop_repeated_lines(load(spark, folder, "documents"))
     return found.select("document.doc_id", "lines.n_lines", "lines.n_removed", "document.text")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of the tokenised documents with its place in sequences of 4096 tokens."""
+    pieces = token_pieces(load(spark, folder, "documents"))
+    found = placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
