@@ -32,11 +32,21 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def fingerprints(lines: DataFrame, run: int) -> DataFrame:
-    """The least line hash of every run of lines, with its place; each place once."""
+    """The least line hash of every run of lines, each place once.
+
+    ``around`` has the hashes of all lines within a run's length, the first of them at ``start``.
+    """
     least = f"""array_distinct(transform(sequence(1, size(lines) - {run - 1}),
         i -> i - 2 + array_position(slice(lines, i, {run}), array_min(slice(lines, i, {run})))))"""
     places = lines.where(F.size("lines") >= run).select("doc_id", "version", "lines", F.explode(F.expr(least)).alias("place"))
-    return places.withColumn("fingerprint", F.expr("lines[int(place)]"))
+    start = f"greatest(place - {run - 1}, 0L)"
+    return places.select(
+        "doc_id",
+        "version",
+        F.expr(start).alias("start"),
+        F.expr("lines[int(place)]").alias("fingerprint"),
+        F.expr(f"slice(lines, int({start}) + 1, int(place + {run} - {start}))").alias("around"),
+    )
 
 
 def repeated_runs(lines: DataFrame, run: int) -> DataFrame:
@@ -45,10 +55,10 @@ def repeated_runs(lines: DataFrame, run: int) -> DataFrame:
     often = marks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     often = written(often, "line-fingerprints")
     # from a repeated fingerprint the comparison extends both ways: to every run that holds it
-    starts = F.expr(f"sequence(greatest(place - {run - 1}, 0), least(place, size(lines) - {run}))")
-    near = marks.join(often, "fingerprint", "left_semi").select("doc_id", "version", "lines", F.explode(starts).alias("start"))
+    shifts = F.explode(F.expr(f"sequence(0, size(around) - {run})"))
+    near = marks.join(often, "fingerprint", "left_semi").select("doc_id", "version", "start", "around", shifts.alias("shift"))
     runs = near.select(
-        F.struct("doc_id", "version", "start").alias("at"), F.expr(f"slice(lines, int(start) + 1, {run})").alias("run")
+        F.expr("struct(doc_id, version, start + shift as start)").alias("at"), F.expr(f"slice(around, shift + 1, {run})").alias("run")
     )
     first = runs.groupBy("run").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
     first = written(first.select("run", "first"), "line-runs")
@@ -70,7 +80,8 @@ def drop_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     )
     rows = docs.select(F.struct("*").alias("document"), F.xxhash64("text").alias("text_version"))
     same = rows["document.doc_id"].eqNullSafe(removed["doc_id"]) & (rows["text_version"] == removed["version"])
-    marked = rows.join(removed, same, "left").withColumn("pieces", F.expr(rf"split(document.text, r'{BREAK}')"))
+    # what is removed grows with the corpus, so it is never sent to every executor
+    marked = rows.join(removed.hint("merge"), same, "left").withColumn("pieces", F.expr(rf"split(document.text, r'{BREAK}')"))
     kept = F.expr("transform(array_except(sequence(0L, size(pieces) - 1L), removed), i -> pieces[int(i)])")
     text = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
     return marked.select(
