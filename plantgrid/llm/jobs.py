@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
 from plantgrid.llm.packing import placed, token_pieces
+from plantgrid.llm.resampling import resample
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
 from plantgrid.llm.texts import load
+from plantgrid.llm.toxicity import score_toxicity, train
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +52,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = token_pieces(load(spark, folder, "documents"))
     found = placed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of the documents drawn by likeness to those labelled good; as large as the share of good labels."""
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    return resample(docs, labels.where("quality = 1"), round(share * docs.count()))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, to measure on it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, from labels outside the held-out third."""
+    docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    found = score_toxicity(docs, train(docs, labels.where(~held_out()))).select("document.doc_id", "score", "sentences")
+    return found.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences"
+    )
