@@ -65,18 +65,23 @@ def softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0.0, z)
 
 
-def telling(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, evidence: float) -> np.ndarray:
+def telling(texts: pa.Array, toxic: np.ndarray, evidence: float) -> np.ndarray:
     """Features whose presence speaks for toxic documents: a likelihood-ratio test of presence
     against label with a statistic of at least ``evidence``."""
-    pairs = np.unique((docs.astype(np.int64) << BITS) | features)
-    feature, label = pairs & ((1 << BITS) - 1), toxic[pairs >> BITS]
-    bad, good = (np.bincount(feature[label == which], minlength=1 << BITS) for which in (True, False))
-    total, all_bad, all_good = bad + good, toxic.sum(), (~toxic).sum()
+    counts = np.zeros((2, 1 << BITS), np.int64)
+    for start, _, data, offsets in passes(texts):
+        words = words_in(data, offsets)
+        doc = np.repeat(words.doc, np.diff(np.append(words.first, len(words.starts))))
+        pairs = np.unique((doc[:, None] << BITS) | words.features)
+        for label in (0, 1):
+            of_label = toxic[start + (pairs >> BITS)] == label
+            counts[label] += np.bincount(pairs[of_label] & ((1 << BITS) - 1), minlength=1 << BITS)
+    (good, bad), all_bad, all_good = counts, toxic.sum(), (~toxic).sum()
 
     def part(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
         return np.where(count > 0, count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9)), 0.0)
 
-    share = total / len(toxic)
+    share = (bad + good) / len(toxic)
     ratio = part(bad, all_bad * share) + part(good, all_good * share)
     ratio += part(all_bad - bad, all_bad * (1 - share)) + part(all_good - good, all_good * (1 - share))
     return (2 * ratio >= evidence) & (bad * all_good > good * all_bad)
@@ -88,22 +93,22 @@ def fit(texts: list[str], toxic: np.ndarray, evidence: float = 16.0, steps: int
     Only features with enough ``evidence`` of their own take part; among a million features,
     coincidences would otherwise explain the labels too.
     """
-    parts, docs, firsts, at = [], [], [], 0
-    for start, _, data, offsets in passes(pa.array(texts, pa.string())):
+    weights, column = np.zeros(1 << BITS, np.float32), pa.array(texts, pa.string())
+    if toxic.all() or not toxic.any():
+        return weights, -np.inf
+    chosen = telling(column, toxic, evidence)
+    features, sentences, docs, count = [], [], [], 0
+    for start, _, data, offsets in passes(column):
         words = words_in(data, offsets)
-        parts.append(words.features)
-        firsts.append(words.first + at)
+        sentence = np.repeat(np.arange(len(words.first)), np.diff(np.append(words.first, len(words.starts))))
+        word, prefix = np.nonzero(chosen[words.features])
+        features.append(words.features[word, prefix])
+        sentences.append(sentence[word] + count)
         docs.append(words.doc + start)
-        at += len(words.starts)
-    weights = np.zeros(1 << BITS, np.float32)
-    if not at or toxic.all() or not toxic.any():
-        return weights, -np.inf
-    first, doc, whole = np.concatenate(firsts), np.concatenate(docs), np.concatenate(parts)
-    sentence = np.repeat(np.arange(len(first)), np.diff(np.append(first, at)))
-    chosen = telling(np.repeat(doc[sentence], whole.shape[1]), whole.ravel(), toxic, evidence)
-    word, column = np.nonzero(chosen[whole])
-    used, feature = np.unique(whole[word, column], return_inverse=True)
-    hit, group = np.unique(sentence[word], return_inverse=True)  # sentences with a telling feature
+        count += len(words.first)
+    doc = np.concatenate(docs)
+    used, feature = np.unique(np.concatenate(features), return_inverse=True)
+    hit, group = np.unique(np.concatenate(sentences), return_inverse=True)  # sentences with a telling feature
     doc = doc[hit]
     share = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     values, mean, square = np.append(np.zeros(len(used)), -2.0), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
