@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
+from plantgrid.llm.neighbours import build_index, nearest
 from plantgrid.llm.packing import placed, token_pieces
 from plantgrid.llm.resampling import resample
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
@@ -73,3 +74,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors, by inner product, of every twentieth embedding."""
+    index = build_index(load(spark, folder, "embeddings"))
+    return nearest(index, index.where("vec_id % 20 = 0"))
