@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
 from plantgrid.llm.neighbours import build_index, nearest
+from plantgrid.llm.ordering import token_sequences, training_order
 from plantgrid.llm.packing import placed, token_pieces
 from plantgrid.llm.resampling import resample
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
@@ -80,3 +81,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors, by inner product, of every twentieth embedding."""
     index = build_index(load(spark, folder, "embeddings"))
     return nearest(index, index.where("vec_id % 20 = 0"))
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as shards of 2048-token sequences in a shuffled training order."""
+    return training_order(token_sequences(load(spark, folder, "documents"), 2048), 2048)
