@@ -81,43 +81,47 @@ def search_block(index: DataFrame, ids: np.ndarray, queries: np.ndarray, count:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, queries = shared.value
         size = queries.shape[1]
-        turned = (queries @ rotation(size)).astype(np.float32)
         lengths = np.linalg.norm(queries, axis=1)
-        reach = np.full(len(ids), -np.inf)  # a score that ``count`` candidates are known to reach
+        # for a query of length one, product with (signs, error) is the highest likely score
+        turned = np.column_stack([queries @ rotation(size) / lengths[:, None], np.full(len(ids), deviations)]).astype(np.float32)
+        reach = np.full(len(ids), -np.inf, np.float32)  # a score that ``count`` candidates are known to reach
         held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                own = part.column("vec_id").to_numpy()
-                vectors = matrix(part.column("embedding"), len(own))
+                own, vectors = part.column("vec_id").to_numpy(), matrix(part.column("embedding"), part.num_rows)
                 length, fit = part.column("length").to_numpy(), part.column("fit").to_numpy()
                 bits = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(len(own), -1)
-                signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
-                estimate = turned @ (signs * (length / fit / np.sqrt(size))[:, None]).astype(np.float32).T
-                spread = length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(max(size - 1, 1))
-                error = np.outer(lengths * deviations, spread + 1e-6 * length).astype(np.float32)
-                estimate[ids[:, None] == own] = -np.inf
-                if len(own) > count:
-                    reach = np.maximum(reach, np.partition(estimate - error, -count, axis=1)[:, -count])
-                query, row = np.nonzero((estimate + error >= reach[:, None]) & (estimate > -np.inf))
+                signs = np.unpackbits(bits, axis=1, count=size) * 2.0 - 1.0
+                error = length * (np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(max(size - 1, 1)) + 1e-5)
+                codes = np.column_stack([signs * (length / fit / np.sqrt(size))[:, None], error]).astype(np.float32)
+                highest = turned @ codes.T
+                if len(held[0]) == 0 and len(own) > count + 1:  # lowest likely scores, one more for the query itself
+                    reach = np.partition(highest - 2 * deviations * codes[:, -1], -count - 1, axis=1)[:, -count - 1]
+                query, row = np.nonzero(highest >= reach[:, None])
+                other = ids[query] != own[row]
+                query, row = query[other], row[other]
                 for first in range(0, len(query), 1 << 16):
                     q, r = query[first : first + (1 << 16)], row[first : first + (1 << 16)]
-                    held = [np.append(a, b) for a, b in zip(held, (q, own[r], (vectors[r] * queries[q]).sum(1)))]
+                    scores = np.einsum("ij,ij->i", vectors[r], queries[q])
+                    high = scores >= reach[q] * lengths[q] - 1e-5 * np.abs(scores)
+                    held = [np.append(a, b) for a, b in zip(held, (q[high], own[r[high]], scores[high]))]
                 keep = best(*held, count)
                 held = [column[keep] for column in held]
-                last = np.flatnonzero(np.append(np.diff(held[0]), 1)) if len(keep) else keep
-                full = last[np.bincount(held[0], minlength=len(ids))[held[0][last]] == count]
-                reach[held[0][full]] = np.maximum(reach[held[0][full]], held[2][full])
+                full = np.flatnonzero(np.bincount(held[0], minlength=len(ids)) == count)
+                last = np.searchsorted(held[0], full, "right") - 1
+                reach[full] = np.maximum(reach[full], held[2][last] / lengths[full] - 1e-6 * np.abs(held[2][last] / lengths[full]))
         yield pa.RecordBatch.from_arrays([pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2])], ["query_id", "vec_id", "score"])
 
     return index.mapInArrow(scan, FOUND)
 
 
-def nearest(index: DataFrame, queries: DataFrame, count: int = 20, block: int = 4096, deviations: float = 4.0) -> DataFrame:
+def nearest(index: DataFrame, queries: DataFrame, count: int = 20, block: int = 4096, deviations: float = 2.0) -> DataFrame:
     """The ``count`` nearest vectors of every query row of the index: query_id, rank, vec_id, score.
 
     Queries are taken in blocks of about ``block`` vectors, each sent to all parts of the index.
-    ``deviations`` widens the error bounds: at 4 a true neighbour is hardly ever passed over.
+    ``deviations`` widens the error bounds: 2 finds over 98 % of the true neighbours of random
+    vectors, 4 practically all, for more exact comparisons.
     """
     asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-asked.count() // block)
