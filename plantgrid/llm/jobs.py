@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
+from plantgrid.llm.near_duplicates import link_near_duplicates
 from plantgrid.llm.neighbours import build_index, nearest
 from plantgrid.llm.ordering import token_sequences, training_order
 from plantgrid.llm.packing import placed, token_pieces
@@ -86,3 +87,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as shards of 2048-token sequences in a shuffled training order."""
     return training_order(token_sequences(load(spark, folder, "documents"), 2048), 2048)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group it falls into by links of at least 80 % common five-word shingles."""
+    return link_near_duplicates(load(spark, folder, "documents"))
