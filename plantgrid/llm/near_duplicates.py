@@ -9,8 +9,8 @@ small, and large tiles are cut into parts that spread over the cluster.
 Within a tile, sizes and hashed bitmaps decide first: a set's bitmap holds the parity of its
 shingles per bit, so the bits in which two bitmaps differ are at most the shingles in which the
 sets differ, and bound the overlap from above. What passes is intersected exactly. A tile
-hands on one partner for every class; only where such a link fails the exact test does it
-hand on all pairs of classes that are not yet connected. So every link between different
+hands on just enough pairs to connect its classes; only where one of them fails the exact test
+does it hand on all pairs of classes that are not yet connected. So every link between different
 sets counts, without listing the pairs of a group.
 
 Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a
@@ -22,9 +22,9 @@ whatever their names, by :func:`drop_near_duplicates`.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,37 +120,48 @@ def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return written(docs.mapInArrow(run, "doc_id bigint, size bigint, identity binary, bitmap binary, keys array<bigint>"), "shingle-summaries")
 
 
-def differing_bits(one: list[bytes], other: list[bytes]) -> np.ndarray:
-    """Bits in which each pair of bitmaps differs, wider ones folded to the smallest width."""
-    width = min(map(len, one + other))
-
-    def folded(maps: list[bytes]) -> np.ndarray:
-        parts = [np.bitwise_xor.reduce(np.frombuffer(m, np.uint64).reshape(-1, width // 8)) for m in maps]
-        return np.stack(parts)
-
-    a, b = folded(one), folded(other)
-    total = np.zeros((len(a), len(b)), np.int32)
-    for column in range(a.shape[1]):
-        total += np.bitwise_count(a[:, column, None] ^ b[None, :, column])
-    return total
-
-
-def possible(tile: pd.DataFrame, percent: int) -> np.ndarray:
-    """Which classes of a tile may link, by sizes and bitmaps."""
-    size = tile["size"].to_numpy()
-    both = size[:, None] + size
-    may = np.minimum(size[:, None], size) * 100 >= np.maximum(size[:, None], size) * percent
-    np.fill_diagonal(may, False)
-    width = np.array([len(m) for m in tile["bitmap"]])
-    for a in np.unique(width):
-        for b in np.unique(width):
-            rows, columns = np.flatnonzero(width == a), np.flatnonzero(width == b)
-            block = np.ix_(rows, columns)
-            if may[block].any():
-                differ = differing_bits(tile["bitmap"].iloc[rows].tolist(), tile["bitmap"].iloc[columns].tolist())
-                overlap = (both[block] - differ) // 2
-                may[block] &= overlap * 100 >= (both[block] - overlap) * percent
-    return may
+@dataclass
+class Member:
+    """A class in a tile; ``bits`` is its bitmap of ``width`` bits as one number."""
+
+    node: int
+    size: int
+    width: int
+    bits: int
+    component: int | None
+
+
+def may_link(one: Member, other: Member, percent: int) -> bool:
+    """Whether sizes and bitmaps leave room for the threshold."""
+    low, high = (one, other) if one.size < other.size else (other, one)
+    if low.size * 100 < high.size * percent:
+        return False
+    bits, width = high.bits, high.width
+    while width > low.width:  # parities of a wider bitmap fold into a narrower one
+        width //= 2
+        bits = (bits >> width) ^ (bits & ((1 << width) - 1))
+    overlap = (low.size + high.size - (low.bits ^ bits).bit_count()) // 2
+    return overlap * 100 >= (low.size + high.size - overlap) * percent
+
+
+def partners(tile: list[Member], percent: int, everyone: bool) -> Iterator[tuple[Member, Member]]:
+    """Pairs of a tile that may link: all between components, or just enough to connect whatever they connect."""
+    if everyone:
+        for i, one in enumerate(tile):
+            yield from ((one, o) for o in tile[:i] if o.component != one.component and may_link(one, o, percent))
+        return
+    trees: list[list[Member]] = []
+    for one in tile:
+        joined, apart = [one], []
+        for tree in trees:
+            partner = next((o for o in tree if may_link(one, o, percent)), None)
+            if partner is None:
+                apart.append(tree)
+            else:
+                yield one, partner
+                tree += joined
+                joined = tree
+        trees = [*apart, joined]
 
 
 def tiles(classes: DataFrame) -> DataFrame:
@@ -167,8 +178,8 @@ def tiles(classes: DataFrame) -> DataFrame:
 def compare(rows: DataFrame, classes: DataFrame, percent: int, connected: DataFrame | None = None) -> DataFrame:
     """Pairs (a, b) that may link, with their tile's key.
 
-    Without ``connected``, one partner per class and tile; with it, all partners outside the
-    class's own component.
+    Without ``connected``, a spanning forest of each tile's possible links; with it, all possible
+    links outside the class's own component.
     """
     details = classes.select("node", "size", "bitmap")
     if connected is None:
@@ -178,19 +189,26 @@ def compare(rows: DataFrame, classes: DataFrame, percent: int, connected: DataFr
 
     known = connected is not None
 
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        node = tile["node"].to_numpy()
-        may = possible(tile, percent)
-        if not known:
-            one = np.flatnonzero(may.any(1))
-            other = may[one].argmax(1)
-        else:
-            component = tile["component"].to_numpy()
-            one, other = np.nonzero(np.triu(may & (component[:, None] != component)))
-        a, b = np.minimum(node[one], node[other]), np.maximum(node[one], node[other])
-        return pd.DataFrame({"a": a, "b": b, "key": tile["key"].to_numpy()[one]})
-
-    return rows.join(details, "node").groupBy("key", "low", "high").applyInPandas(run, "a bigint, b bigint, key bigint")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, members, found = None, [], []
+        for batch in batches:
+            for key, low, high, node, size, bitmap, component in zip(*(column.to_pylist() for column in batch.columns)):
+                if tile != (key, low, high):
+                    found += [(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, known)]
+                    tile, members = (key, low, high), []
+                members.append(Member(node, size, 8 * len(bitmap), int.from_bytes(bitmap, "big"), component))
+            yield pairs_of(found)
+            found = []
+        yield pairs_of([(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, known)])
+
+    members = rows.join(details, "node").select("key", "low", "high", "node", "size", "bitmap", "component")
+    members = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "size", "node")
+    return members.mapInArrow(run, "a bigint, b bigint, key bigint")
+
+
+def pairs_of(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = zip(*found) if found else ([], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "key"])
 
 
 def exact(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
