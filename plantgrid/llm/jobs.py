@@ -11,6 +11,7 @@ from plantgrid.llm.near_duplicates import link_near_duplicates
 from plantgrid.llm.neighbours import build_index, nearest
 from plantgrid.llm.ordering import token_sequences, training_order
 from plantgrid.llm.packing import placed, token_pieces
+from plantgrid.llm.repeated_strings import cut_repeated_strings
 from plantgrid.llm.resampling import resample
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
 from plantgrid.llm.texts import load
@@ -92,3 +93,15 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the group it falls into by links of at least 80 % common five-word shingles."""
     return link_near_duplicates(load(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes covered by 400-byte strings that also start elsewhere, and a digest of the rest."""
+    found = cut_repeated_strings(load(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("rest")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
