@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from plantgrid.llm.texts import mixed, passes, prefix_hashes, span_hashes, written
 
 GRAM = 128
+#: Bytes of text in one vectorised pass; every byte takes some 150 bytes of working memory.
+PASS = 1 << 18
 RANGES = "doc_id bigint, version bigint, first bigint, last bigint, piece bigint, around bigint"
 RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, rest binary"
 RANGE_NAMES = ["doc_id", "version", "first", "last", "piece", "around"]
@@ -45,7 +47,7 @@ def string_ranges(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, rows, data, offsets in passes(batch.column("text")):
+            for row, rows, data, offsets in passes(batch.column("text"), PASS):
                 if len(data) < length:
                     continue
                 sums = prefix_hashes(data)
