@@ -67,7 +67,7 @@ def string_ranges(docs: DataFrame, length: int) -> DataFrame:
                 piece = pieces[chosen[first]]
                 around = span_hashes(sums, first, last + length) + mixed((chosen[first] - first).astype(np.uint64) + piece)
                 owner = doc[first]
-                ids = batch.slice(row, rows).take(pa.array(owner))
+                ids = batch.select(["doc_id", "version"]).slice(row, rows).take(pa.array(owner))
                 columns = [first - offsets[owner], last - offsets[owner], piece.view(np.int64), around.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("version"), *map(pa.array, columns)], RANGE_NAMES)
 
@@ -86,7 +86,7 @@ def single_strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame
             for i, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist())):
                 sums = prefix_hashes(np.frombuffer(text.as_buffer(), np.uint8))
                 start = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in wanted])
-                ids = batch.slice(i, 1).take(pa.array(np.zeros(len(start), np.int64)))
+                ids = batch.select(["doc_id", "version"]).slice(i, 1).take(pa.array(np.zeros(len(start), np.int64)))
                 string = span_hashes(sums, start, start + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("version"), pa.array(start), pa.array(string)], ["doc_id", "version", "first", "string"])
 
