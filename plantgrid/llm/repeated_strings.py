@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.llm.texts import mixed, passes, prefix_hashes, span_hashes, written
 
-GRAM = 128
+GRAM = 200
 #: Bytes of text in one vectorised pass; every byte takes some 150 bytes of working memory.
 PASS = 1 << 18
 RANGES = "doc_id bigint, version bigint, first bigint, last bigint, piece bigint, around bigint"
@@ -79,20 +79,21 @@ def same_document(one: DataFrame, other: DataFrame):
 
 
 def single_strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
-    """Every string of some ranges: its hash, document and start."""
+    """Every string of some ranges: its hash, document and start, and whether its range is without copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, (text, wanted) in enumerate(zip(batch.column("text"), batch.column("wanted").to_pylist())):
                 sums = prefix_hashes(np.frombuffer(text.as_buffer(), np.uint8))
                 start = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in wanted])
+                alone = np.repeat([r["alone"] for r in wanted], [r["last"] - r["first"] + 1 for r in wanted])
                 ids = batch.select(["doc_id", "version"]).slice(i, 1).take(pa.array(np.zeros(len(start), np.int64)))
                 string = span_hashes(sums, start, start + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("version"), pa.array(start), pa.array(string)], ["doc_id", "version", "first", "string"])
+                yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("version"), pa.array(start), pa.array(string), pa.array(alone)], ["doc_id", "version", "first", "string", "alone"])
 
-    lists = ranges.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
+    lists = ranges.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last", (F.col("copies") == 1).alias("alone"))).alias("wanted"))
     joined = docs.join(lists, same_document(docs, lists)).select(docs["doc_id"], docs["version"], "text", "wanted")
-    return joined.mapInArrow(run, "doc_id bigint, version bigint, first bigint, string bigint")
+    return joined.mapInArrow(run, "doc_id bigint, version bigint, first bigint, string bigint, alone boolean")
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
@@ -103,9 +104,9 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     kinds = written(kinds.select("around", "copies", "example.*"), "string-kinds")
     whole = ranges.join(kinds.where("copies > 1").select("around"), "around", "left_semi")
     tied = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("piece"))).where("kinds > 1")
-    strings = written(single_strings(docs, tied, length).distinct(), "tied-strings")
-    again = strings.groupBy("string").count().where("count > 1").select("string")
-    single = strings.join(written(again, "repeated-strings"), "string", "left_semi")
+    # ranges with copies go as a whole; their strings only show which others repeat
+    strings = single_strings(docs, tied, length).withColumn("starts", F.count("*").over(Window.partitionBy("string")))
+    single = strings.where("starts > 1 and alone")
     columns = ["doc_id", "version", "first"]
     return whole.select(*columns, "last").union(single.select(*columns, F.col("first").alias("last")))
 
