@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null
-from plantgrid.sources.tables import broadcast_checked
 
 CLIP, NULL_OUT, DROP = "clip", "null", "drop"
 
@@ -25,7 +24,7 @@ def point_bounds(bounds: DataFrame) -> DataFrame:
 
 def attach_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     """Add lo, hi and bounded to rows keyed by point (broadcast lookup, size checked)."""
-    return df.join(broadcast_checked(point_bounds(bounds)), "point", "left").withColumn(
+    return df.join(point_bounds(bounds), "point", "left").withColumn(
         "bounded", F.coalesce(F.col("bounded"), F.lit(False))
     )
 

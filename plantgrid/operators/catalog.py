@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.sources.lab import LAB_PREFIX
-from plantgrid.sources.tables import broadcast_checked
 
 _log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ def sensor_members(catalog: DataFrame) -> DataFrame:
 def apply_skip_list(catalog: DataFrame, skip: DataFrame) -> DataFrame:
     """Catalog features (id, chn) not named by any skip-list row."""
     names = skip.select(F.col("chn_name").alias("chn")).distinct()
-    return catalog.join(broadcast_checked(names), "chn", "left_anti").select("id", "chn")
+    return catalog.join(names, "chn", "left_anti").select("id", "chn")
 
 
 def check_boundary(catalog: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def check_boundary(catalog: DataFrame, bounds: DataFrame) -> DataFrame:
     from plantgrid.operators.bounds import point_bounds
 
     members = catalog_points(catalog).where(F.col("members") >= 2)
-    joined = members.join(broadcast_checked(point_bounds(bounds)), "point", "left")
+    joined = members.join(point_bounds(bounds), "point", "left")
 
     def differs(c):
         return (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))) > 1
@@ -125,7 +124,7 @@ def validate_catalog(catalog: DataFrame, bounds: DataFrame) -> DataFrame:
         .select(F.lit("shared_point").alias("check"), F.explode("features").alias("feature"), "point")
     )
     bound_rows = bounds.groupBy(F.col("name").alias("point")).agg(F.count(F.lit(1)).alias("n"))
-    with_rows = real.join(broadcast_checked(bound_rows), "point", "left")
+    with_rows = real.join(bound_rows, "point", "left")
     no_bounds = with_rows.where(F.col("n").isNull() & ~F.col("point").startswith(LAB_PREFIX)).select(
         F.lit("no_bounds").alias("check"), "feature", "point"
     )
@@ -169,10 +168,12 @@ class MissingPointsError(RuntimeError):
 
 def require_points(missing: DataFrame) -> None:
     """Strict mode: stop the run when any listed point or feature has no readings."""
-    rows = missing.limit(20).collect()
-    if rows:
+    count = missing.count()
+    if count:
+        rows = missing.orderBy("feature", "point").limit(20).collect()
         listed = ", ".join(f"{r['feature']}:{r['point']}" for r in rows)
-        raise MissingPointsError(f"points without readings: {listed}")
+        more = f" and {count - len(rows)} more" if count > len(rows) else ""
+        raise MissingPointsError(f"{count} points without readings: {listed}{more}")
 
 
 def feature_names(catalog: DataFrame, sensor_only: bool = True) -> list[str]:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from plantgrid.operators.catalog import sensor_members
 from plantgrid.operators.resample import DEFAULT_STEP, regular_grid
-from plantgrid.sources.tables import broadcast_checked
 
 
 def combine(members_col, count, total, low, high, middle):
@@ -35,7 +34,7 @@ def combine(members_col, count, total, low, high, middle):
 
 def fuse_features(series: DataFrame, catalog: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
     """Regular fused series (feature, date, value) of every sensor feature of the catalog."""
-    members = broadcast_checked(sensor_members(catalog))
+    members = sensor_members(catalog)
     tagged = series.join(members, "point").select("feature", "members", "point", "date", "value")
     grid = regular_grid(tagged, step, keys=["feature", "members", "point"], spread=["feature"])
     v = F.col("filled")

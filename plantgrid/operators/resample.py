@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from plantgrid.functions import bucket_start, epoch_seconds, seconds_to_timestamp
 from plantgrid.operators.bounds import CLIP, apply_bounds
 from plantgrid.operators.ordered import DAY_SECONDS, forward_fill, next_in_order
-from plantgrid.sources.tables import broadcast_checked
 
 DEFAULT_STEP = 20
 OPERATING_START = "2017-05-01 00:00:00"
@@ -146,7 +145,7 @@ def apply_range_rules(series: DataFrame, rules: DataFrame) -> DataFrame:
     v, lo, hi = F.col("value"), F.col("rule_lo"), F.col("rule_hi")
     passes = (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
     return (
-        series.join(broadcast_checked(explode_rules(rules)), "point", "left")
+        series.join(explode_rules(rules), "point", "left")
         .where(F.col("listed").isNull() | passes)
         .select(*series.columns)
     )

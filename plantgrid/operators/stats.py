@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null, round_half_even
 from plantgrid.operators.ordered import with_previous
-from plantgrid.sources.tables import broadcast_checked
 
 
 def _values(readings: DataFrame) -> DataFrame:
@@ -44,12 +43,16 @@ def describe_series(series: DataFrame, key: str = "feature", places: int | None
 
 
 def per_date_means(readings: DataFrame) -> DataFrame:
-    """One value per point and date: the mean of that date's non-null values (none: dropped)."""
+    """One value per point and date: the mean of that date's non-null values (none: dropped).
+
+    Equal values stand for themselves, since a rounded mean could differ from them.
+    """
+    least, most = F.min("value"), F.max("value")
     return (
         _values(readings)
         .where(F.col("value").isNotNull())
         .groupBy("point", "date")
-        .agg(F.avg("value").alias("value"))
+        .agg(F.when(least == most, least).otherwise(F.avg("value")).alias("value"))
     )
 
 
@@ -113,7 +116,7 @@ def approx_point_quantiles(readings: DataFrame, accuracy: int = 10_000, rank_err
     sketch = values.groupBy("point").agg(
         F.count(v).alias("values"), F.percentile_approx(v, probs, accuracy).alias("cand")
     )
-    counted = values.join(broadcast_checked(sketch.select("point", "cand")), "point").groupBy("point").agg(
+    counted = values.join(sketch.select("point", "cand"), "point").groupBy("point").agg(
         *[F.count_if(v <= F.col("cand")[i]).alias(f"le{i}") for i in range(len(probs))]
     )
     per_point = sketch.join(counted, "point")

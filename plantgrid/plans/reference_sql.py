@@ -409,7 +409,7 @@ quart AS (
            min(v) FILTER (WHERE le >= 0.75 * n) AS p75
     FROM cum GROUP BY point
 ),
-per_date AS (SELECT point, date, avg(v) AS v FROM v WHERE v IS NOT NULL GROUP BY point, date),
+per_date AS (SELECT point, date, CASE WHEN min(v) = max(v) THEN min(v) ELSE avg(v) END AS v FROM v WHERE v IS NOT NULL GROUP BY point, date),
 rep AS (
     SELECT point, count(*) FILTER (WHERE v = prev) AS repeats
     FROM (SELECT point, v, lag(v) OVER (PARTITION BY point ORDER BY date) AS prev FROM per_date)
@@ -457,7 +457,7 @@ GROUP BY point, CAST(date AS DATE)
 
 STUCK_RUNS_SQL = f"""
 WITH per_date AS (
-    SELECT point, date, avg(v) AS v
+    SELECT point, date, CASE WHEN min(v) = max(v) THEN min(v) ELSE avg(v) END AS v
     FROM (SELECT point, date, {_NAN} AS v FROM sensor_readings)
     WHERE v IS NOT NULL GROUP BY point, date
 ),

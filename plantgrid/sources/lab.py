@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null
-from plantgrid.sources.tables import LAB_MEASURES, broadcast_checked
+from plantgrid.sources.tables import LAB_MEASURES
 
 LAB_PREFIX = "LAB."
 
@@ -37,7 +37,7 @@ def lab_readings(
     status is the text '0' and row_number is NULL, the shape of converted readings.
     Repeated samples give repeated rows and values are kept as they are.
     """
-    feats = broadcast_checked(lab_catalog(catalog, measures))
+    feats = lab_catalog(catalog, measures)
     return (
         _long_lab(lab, measures)
         .join(feats, "measure")
@@ -55,7 +55,7 @@ def lab_feature_series(
     lab: DataFrame, catalog: DataFrame, measures: tuple[str, ...] = LAB_MEASURES
 ) -> DataFrame:
     """Sparse series of each lab feature: the mean of a sample time's non-null values."""
-    feats = broadcast_checked(lab_catalog(catalog, measures))
+    feats = lab_catalog(catalog, measures)
     return (
         _long_lab(lab, measures)
         .withColumn("value", nan_to_null(F.col("value").cast("double")))

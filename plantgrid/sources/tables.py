@@ -7,7 +7,6 @@ column pruning and filters reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 READINGS = "sensor_readings"
 EXPORT_LINES = "export_lines"
@@ -63,13 +62,3 @@ def range_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def skip_list(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SKIP_LIST)
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a lookup table only after checking that it is small.
-
-    Metadata tables (bounds, catalog, rules) hold one row per sensor or feature, so they
-    stay small however much data arrives. The count proves it for each run; beyond the
-    limit the table is left to Spark's size-based join choice.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

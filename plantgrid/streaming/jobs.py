@@ -140,7 +140,7 @@ def out_of_bounds_alerts(readings: DataFrame, bounds: DataFrame, target: str, ch
     return _run(writer, checkpoint)
 
 
-PARTIALS_SCHEMA = "point string, date timestamp_ntz, s double, n bigint"
+PARTIALS_SCHEMA = "point string, date timestamp_ntz, s double, n bigint, least double, most double"
 ALERTS_SCHEMA = "point string, run_start timestamp_ntz, run_end timestamp_ntz, length bigint, value double"
 
 
@@ -165,12 +165,19 @@ class StuckSensorAlerts:
             batch.select("point", "date", v.alias("value"))
             .where(F.col("value").isNotNull())
             .groupBy("point", "date")
-            .agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+            .agg(
+                F.sum("value").alias("s"),
+                F.count("value").alias("n"),
+                F.min("value").alias("least"),
+                F.max("value").alias("most"),
+            )
         )
         self.partials.write(part, batch_id)
         points = batch.select("point").distinct()
         history = self.partials.read_all(PARTIALS_SCHEMA).join(points, "point", "left_semi")
-        reduced = history.groupBy("point", "date").agg((F.sum("s") / F.sum("n")).alias("value"))
+        least, most = F.min("least"), F.max("most")
+        value = F.when(least == most, least).otherwise(F.sum("s") / F.sum("n"))
+        reduced = history.groupBy("point", "date").agg(value.alias("value"))
         self.alerts.write(equal_value_runs(reduced, self.min_length), batch_id)
         self.touched.write(points, batch_id)
 

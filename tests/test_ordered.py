@@ -101,7 +101,7 @@ def test_regular_grid_fill_example(spark):
     assert got["filled"].tolist() == [1.0, 1.0, 1.0, 3.0, 3.0]
 
 
-def test_wide_and_long_fill_agree(spark):
+def test_fill_matches_pandas(spark):
     from plantgrid.operators.derive import fill_table
 
     rng = random.Random(3)
@@ -111,7 +111,7 @@ def test_wide_and_long_fill_agree(spark):
         rows.append((t, *[None if rng.random() < 0.6 else float(rng.randint(0, 9)) for _ in range(5)]))
     rows.append((T0 - dt.timedelta(days=1), None, None, None, None, None))
     wide = spark.createDataFrame(rows, "date timestamp_ntz, a double, b double, c double, d double, e double")
-    a = fill_table(wide, long_form=True).toPandas().sort_values("date").reset_index(drop=True)
-    b = fill_table(wide, long_form=False).toPandas().sort_values("date").reset_index(drop=True)
+    a = fill_table(wide).toPandas().sort_values("date").reset_index(drop=True)
+    b = wide.toPandas().sort_values("date").reset_index(drop=True).ffill().bfill()
     pd.testing.assert_frame_equal(a, b[a.columns])
     assert a[["a", "b", "c", "d", "e"]].isna().sum().sum() == 0

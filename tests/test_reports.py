@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null
+from plantgrid.operators import stats
 from plantgrid.plans import jobs
 from plantgrid.sources import tables
 
@@ -85,3 +88,11 @@ def test_windows_are_partitioned(spark, sf001):
         for line in plan.splitlines():
             if "Window [" in line and "windowspecdefinition" in line:
                 assert "windowspecdefinition(_chunk" in line or "windowspecdefinition(point" in line or "windowspecdefinition(feature" in line, line
+
+
+def test_repeated_delivery_of_a_value_does_not_break_its_run(spark):
+    start = dt.datetime(2018, 1, 1)
+    rows = [("p", start + dt.timedelta(days=i), 0.1) for i in range(40)]
+    readings = spark.createDataFrame(rows + [rows[20]] * 2, "point string, date timestamp_ntz, value double")
+    assert [r.repeats for r in stats.repeat_counts(readings).collect()] == [39]
+    assert [r.length for r in stats.equal_value_runs(stats.per_date_means(readings), 10).collect()] == [40]
