@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.llm.texts import mixed, passes, prefix_hashes, span_hashes, written
@@ -96,17 +96,23 @@ def single_strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame
     return joined.mapInArrow(run, "doc_id bigint, version bigint, first bigint, string bigint, alone boolean")
 
 
+def shared(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that stand in more than one row; counted before the shuffle, so none is too frequent."""
+    return rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key)
+
+
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Ranges of starts whose strings also start elsewhere: doc_id, version, first and last."""
     ranges = string_ranges(docs, length)
+    ranges = written(ranges.join(shared(ranges, "piece"), "piece", "left_semi"), "shared-ranges")
     example = F.min(F.struct("doc_id", "version", "first", "last", "piece")).alias("example")
     kinds = ranges.groupBy("around").agg(F.count("*").alias("copies"), example)
     kinds = written(kinds.select("around", "copies", "example.*"), "string-kinds")
-    whole = ranges.join(kinds.where("copies > 1").select("around"), "around", "left_semi")
-    tied = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy("piece"))).where("kinds > 1")
+    tied = kinds.join(shared(kinds, "piece"), "piece", "left_semi")
     # ranges with copies go as a whole; their strings only show which others repeat
-    strings = single_strings(docs, tied, length).withColumn("starts", F.count("*").over(Window.partitionBy("string")))
-    single = strings.where("starts > 1 and alone")
+    strings = written(single_strings(docs, tied, length), "tied-strings")
+    single = strings.where("alone").join(shared(strings, "string"), "string", "left_semi")
+    whole = ranges.join(kinds.where("copies > 1").select("around"), "around", "left_semi")
     columns = ["doc_id", "version", "first"]
     return whole.select(*columns, "last").union(single.select(*columns, F.col("first").alias("last")))
 
@@ -116,7 +122,7 @@ def cut_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("version", F.xxhash64("text"))
     found = repeated_starts(docs, length).groupBy("doc_id", "version")
-    found = found.agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    found = written(found.agg(F.collect_list(F.struct("first", "last")).alias("found")), "repeated-starts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

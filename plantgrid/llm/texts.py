@@ -18,6 +18,9 @@ from plantgrid.session import run_folder
 #: Bytes of text handled in one vectorised pass; a single longer text is a pass of its own.
 PASS_BYTES = 1 << 21
 
+#: Spark setting that deletes the shuffle files of a finished query.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: Odd multiplier of the polynomial hashes, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -31,10 +34,16 @@ def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back, so later steps read
-    results instead of repeating work, also after an executor is lost."""
-    path = run_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    results instead of repeating work, also after an executor is lost. The step's own shuffle
+    files, which nothing reads any more, go at once."""
+    spark = df.sparkSession
+    path, before = run_folder(spark, name), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def passes(column: pa.Array, limit: int = PASS_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
