@@ -59,24 +59,34 @@ def convert_exports_to_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that fail a parse check, with the first failing check, written to a quarantine table."""
+    """Lines that fail a parse check, with the first failing check, written to a quarantine table.
+
+    The good lines go on to conversion: their readings are written beside it.
+    """
     lines = tables.export_lines(spark, folder)
     run = run_folder(spark, "quarantine")
     quarantined = exports.quarantined_lines(lines)
     bad = sinks.write_parquet(quarantined, f"{run}/quarantine")
+    sinks.write_parquet(exports.convert_lines(exports.good_lines(lines)), f"{run}/readings", ["point"])
     return sinks.read_parquet(spark, bad, quarantined.schema)
 
 
 # ---------------------------------------------------------------- lab results
 
 
-def ingest_lab_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Lab measures as readings of their catalog lab points, appended to a readings table."""
+def ingest_lab_results(spark: SparkSession, folder: str, readings_table: str | None = None) -> DataFrame:
+    """Lab measures as readings of their catalog lab points, appended to a readings table.
+
+    ``readings_table`` is the Parquet table to append to; without it, a new table starts with the
+    folder's readings. Returns the appended rows.
+    """
     rows = lab.lab_readings(tables.lab_results(spark, folder), tables.catalog(spark, folder))
-    run = run_folder(spark, "lab-readings")
-    target = f"{run}/readings"
-    rows.write.mode("append").partitionBy("point").parquet(target)
-    return sinks.read_parquet(spark, target, rows.schema).select("point", "row_number", "date", "value", "status")
+    rows = rows.select("point", "row_number", "date", "value", "status")
+    if readings_table is None:
+        readings_table = f"{run_folder(spark, 'lab-readings')}/readings"
+        sinks.write_parquet(tables.readings(spark, folder).select(*rows.columns), readings_table)
+    rows.write.mode("append").parquet(readings_table)
+    return rows
 
 
 def lab_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +105,7 @@ def describe_points(spark: SparkSession, folder: str) -> DataFrame:
     """Per-point max, min and mean of raw values, rounded, written as one CSV."""
     stats = stats_ops.describe_points(tables.readings(spark, folder))
     out = sinks.write_single_csv(stats, f"{run_folder(spark, 'describe')}/describe.csv")
-    return spark.read.option("header", True).schema(
-        "point string, max_value double, min_value double, avg_value double"
-    ).csv(out)
+    return sinks.read_csv(spark, out, "point string, max_value double, min_value double, avg_value double")
 
 
 def describe_extended(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,14 +228,17 @@ def lab_points_resampled(spark: SparkSession, folder: str, step: int = GRID_STEP
     return resample_ops.regular_grid(series, step).select("point", "date", "value", "filled")
 
 
-def export_points(spark: SparkSession, folder: str, step: int = NATIVE_STEP, features: int = 13) -> DataFrame:
-    """Wide table of the members of the first catalog features, on the first point's times.
+def export_points(
+    spark: SparkSession, folder: str, step: int = NATIVE_STEP, features: int = 13, points: list[str] | None = None
+) -> DataFrame:
+    """Wide table of ``points`` in their order, on the first one's times.
 
+    Without ``points``, the members of the first ``features`` catalog features are taken.
     Written as Parquet (points in list order, then date) and as CSV with a header;
     returned unpivoted.
     """
     cat = tables.catalog(spark, folder)
-    pts = [
+    pts = points or [
         r["point"]
         for r in catalog_ops.catalog_points(cat)
         .where((F.col("feature_id") < features) & (F.col("point") != ""))

@@ -8,8 +8,10 @@ exists, so a stop in the middle of a write never exposes a partial table.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -33,13 +35,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file in one piece (create, write, close)."""
-    fs, hpath = _hadoop_path(spark, path)
-    out = fs.create(hpath, True)
+    """Write a small text file whole or not at all: under another name first, then renamed."""
+    folder, name = path.rsplit("/", 1)
+    fs, draft = _hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(draft), fs.makeQualified(hadoop.Path(path)), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -57,9 +66,9 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    if not path_exists(spark, path):
-        return None
-    return json.loads(read_text(spark, path))
+    """The marker's content; None when there is none, or only an empty file."""
+    text = read_text(spark, path) if path_exists(spark, path) else ""
+    return json.loads(text) if text else None
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -70,20 +79,28 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     several tasks and merges small ones, so one point never lands in a single task.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        df = with_folders(df.hint("rebalance", *partition_by), partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*[f"in_{c}" for c in partition_by])
     writer.parquet(path)
     return path
 
 
+def with_folders(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``in_<column>``, the text to name partition folders by.
+
+    Folder names can't tell an empty text from NULL, so the column itself stays in the files.
+    """
+    return df.withColumns({f"in_{c}": F.concat(F.lit("_"), F.col(c)) for c in columns})
+
+
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table written here; with its schema, an empty table reads back as empty."""
     reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return reader.parquet(path)
+    return reader.schema(schema).parquet(path).select([f"`{c}`" for c in schema.fieldNames()])
 
 
 def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
@@ -91,11 +108,25 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str
     so reading the part files in name order gives the rows in that order."""
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    _csv_writer(df).csv(path)
     return path
 
 
+def _csv_writer(df: DataFrame):
+    """Texts keep their outer spaces."""
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return df.write.mode("errorifexists").options(**options)
+
+
 def write_single_csv(df: DataFrame, path: str) -> str:
     """One CSV file with a header, for small reports such as per-point statistics."""
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    _csv_writer(df.repartition(1)).csv(path)
     return path
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a CSV written here; an empty text stays apart from a missing one."""
+    empty = "\u0001"
+    df = spark.read.options(header=True, emptyValue=empty).schema(schema).csv(path)
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    return df.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})

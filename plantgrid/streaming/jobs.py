@@ -19,7 +19,7 @@ from plantgrid.functions import bucket_start, epoch_micros, nan_to_null
 from plantgrid.operators import bounds as bounds_ops
 from plantgrid.operators import resample as resample_ops
 from plantgrid.operators.stats import equal_value_runs
-from plantgrid.sources import exports
+from plantgrid.sources import exports, sinks
 from plantgrid.streaming.sinks import VersionedSink
 
 READINGS_SCHEMA = (
@@ -61,8 +61,8 @@ def _versioned(df: DataFrame, sink: VersionedSink, checkpoint: str):
 
 def convert_exports(lines: DataFrame, target: str, checkpoint: str):
     """Append typed readings of arriving export lines to a Parquet table partitioned by point."""
-    rows = exports.convert_lines(lines)
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("point").option("path", target)
+    rows = sinks.with_folders(exports.convert_lines(lines), ["point"])
+    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("in_point").option("path", target)
     return _run(writer, checkpoint)
 
 
