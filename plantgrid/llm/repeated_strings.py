@@ -97,8 +97,8 @@ def single_strings(docs: DataFrame, ranges: DataFrame, length: int) -> DataFrame
 
 
 def shared(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that stand in more than one row; counted before the shuffle, so none is too frequent."""
-    return rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key)
+    """The keys that stand in more than one row, written so that Spark can split a frequent key when they are joined."""
+    return written(rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").select(key), f"shared-{key}")
 
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
