@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """With runs of three or more lines left only where they first stand; emptied documents go."""
+    """With runs of three lines, or of fewer with 50 words, left only where they first stand; emptied documents go."""
     found = drop_repeated_lines(docs).where("lines.n_removed = 0 or lines.n_removed < lines.n_lines").select("document.*")
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else found
 

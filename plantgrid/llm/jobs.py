@@ -46,7 +46,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of three or more lines that stand in earlier text."""
+    """Every document without the runs of three lines, or of fewer with 50 words, that stand in earlier text."""
     found = drop_repeated_lines(load(spark, folder, "documents"))
     return found.select("document.doc_id", "lines.n_lines", "lines.n_removed", "document.text")
 
