@@ -25,8 +25,8 @@ from plantgrid.llm.texts import written
 
 INDEX = "vec_id bigint, embedding array<double>, code binary, length double, fit double"
 FOUND = "query_id bigint, vec_id bigint, score double"
-#: Candidates estimated in one step.
-ROWS = 1024
+#: Candidates taken in a task's first step, all compared exactly, and at most in one step; each step doubles.
+FIRST_ROWS, ROWS = 64, 1024
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -84,11 +84,15 @@ def search_block(index: DataFrame, ids: np.ndarray, queries: np.ndarray, count:
         lengths = np.linalg.norm(queries, axis=1)
         # for a query of length one, product with (signs, error) is the highest likely score
         turned = np.column_stack([queries @ rotation(size) / lengths[:, None], np.full(len(ids), deviations)]).astype(np.float32)
-        reach = np.full(len(ids), -np.inf, np.float32)  # a score that ``count`` candidates are known to reach
+        # the exact score that ``count`` held candidates reach; an estimate could be too high for all copies of a vector
+        reach = np.full(len(ids), -np.inf, np.float32)
+        rows = FIRST_ROWS
         held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
+            at = 0
+            while at < batch.num_rows:
+                part = batch.slice(at, rows)
+                at, rows = at + rows, min(2 * rows, ROWS)
                 own, vectors = part.column("vec_id").to_numpy(), matrix(part.column("embedding"), part.num_rows)
                 length, fit = part.column("length").to_numpy(), part.column("fit").to_numpy()
                 bits = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(len(own), -1)
@@ -96,8 +100,6 @@ def search_block(index: DataFrame, ids: np.ndarray, queries: np.ndarray, count:
                 error = length * (np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(max(size - 1, 1)) + 1e-5)
                 codes = np.column_stack([signs * (length / fit / np.sqrt(size))[:, None], error]).astype(np.float32)
                 highest = turned @ codes.T
-                if len(held[0]) == 0 and len(own) > count + 1:  # lowest likely scores, one more for the query itself
-                    reach = np.partition(highest - 2 * deviations * codes[:, -1], -count - 1, axis=1)[:, -count - 1]
                 query, row = np.nonzero(highest >= reach[:, None])
                 other = ids[query] != own[row]
                 query, row = query[other], row[other]
@@ -116,12 +118,12 @@ def search_block(index: DataFrame, ids: np.ndarray, queries: np.ndarray, count:
     return index.mapInArrow(scan, FOUND)
 
 
-def nearest(index: DataFrame, queries: DataFrame, count: int = 20, block: int = 4096, deviations: float = 2.0) -> DataFrame:
+def nearest(index: DataFrame, queries: DataFrame, count: int = 20, block: int = 4096, deviations: float = 4.0) -> DataFrame:
     """The ``count`` nearest vectors of every query row of the index: query_id, rank, vec_id, score.
 
     Queries are taken in blocks of about ``block`` vectors, each sent to all parts of the index.
-    ``deviations`` widens the error bounds: 2 finds over 98 % of the true neighbours of random
-    vectors, 4 practically all, for more exact comparisons.
+    ``deviations`` widens the error bounds: 4 finds practically all true neighbours; 2 takes fewer
+    exact comparisons, but can miss a vector with all its copies.
     """
     asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-asked.count() // block)

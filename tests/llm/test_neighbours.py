@@ -36,6 +36,19 @@ def test_recall_and_scores(spark):
         assert hits >= 0.99 * 20 * len(want)
 
 
+def test_vector_that_a_third_of_the_rows_repeat(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(1500, 48)).astype(np.float32)
+    vectors[::3] = 2 * vectors[0]
+    ids = 20 * np.arange(len(vectors))
+    got = search(spark, list(zip(ids.tolist(), vectors.tolist())))
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    want = -np.sort(-scores, axis=1)[:, :20]
+    assert [len(got[i]) for i in ids] == [20] * len(ids)
+    np.testing.assert_allclose([[score for _, score in got[i]] for i in ids], want)
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     odd = [(1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0]), (4, [float("inf"), 1.0]), (5, [None, 1.0]), (6, [1.0]), (None, [1.0, 1.0])]
     sound = [(0, [1.0, 2.0]), (7, [2.0, 1.0]), (8, [2.0, 1.0]), (8, [2.0, 1.0]), (20, [3.0, 3.0]), (20, [3.0, 3.0])]
