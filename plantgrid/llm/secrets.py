@@ -84,16 +84,16 @@ def located(rows: DataFrame) -> DataFrame:
 def linked(parts: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have a complementary part within ``scope`` characters.
 
-    Each part stands in the blocks of its two ends; a weak part looks in the blocks around
-    its own ends. A weak part that ends where a clear one ends is that one's value.
+    Each part stands in all blocks from its start to its end, and a weak part also looks in the
+    blocks next to its own, so parts inside a long one meet it. A weak part that ends where a clear one ends is that one's value.
     """
     role = F.element_at(F.array(*[F.lit(ROLES[k]) for k in KINDS]), F.col("kind") + 1)
     sided = parts.withColumn("role", role)
-    ends = F.array_distinct(F.array(F.expr(f"start div {scope}"), F.expr(f"end div {scope}")))
+    blocks = F.expr(f"sequence(start div {scope}, end div {scope})")
     others = sided.select(
-        "row", F.explode(ends).alias("block"), *[F.col(c).alias(f"other_{c}") for c in ("kind", "start", "end", "role")]
+        "row", F.explode(blocks).alias("block"), *[F.col(c).alias(f"other_{c}") for c in ("kind", "start", "end", "role")]
     )
-    around = F.array_distinct(F.flatten(F.transform(ends, lambda b: F.array(b - 1, b, b + 1))))
+    around = F.expr(f"sequence(start div {scope} - 1, end div {scope} + 1)")
     weak = sided.where(F.col("kind") >= len(CLEAR)).withColumn("block", F.explode(around))
     near = (F.col("other_start") - F.col("end") <= scope) & (F.col("start") - F.col("other_end") <= scope)
     pairs = weak.join(others, ["row", "block"]).where(near)

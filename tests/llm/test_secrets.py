@@ -53,3 +53,10 @@ def test_weak_parts_need_a_complement_in_scope(docs_of):
         6: "login:0:8,assign:9:52",
     }
     assert find_secrets(docs_of(rows).limit(0)).count() == 0
+
+
+def test_token_in_the_middle_of_a_long_address(docs_of):
+    before, blob = "https://host.example/x?" + "k&" * 500, "aB3" * 12
+    text = before + blob + "&k" * 500
+    got = find_secrets(docs_of([(1, text)])).select(listed(F.col("spans"))).first()[0]
+    assert got == f"endpoint:0:{len(text)},random:{len(before)}:{len(before) + len(blob)}"
