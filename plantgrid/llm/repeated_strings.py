@@ -1,11 +1,11 @@
 """Removal of every byte covered by a long string that also starts elsewhere in the corpus.
 
-All strings of ``length`` bytes are sorted by digits, most significant first, and only as far as
-ties last. The first digit is the least hash among a string's inner ``GRAM``-byte pieces and
+All strings of ``length`` bytes are grouped by hashes, step by step, and only as far as ties
+last. The first key is the least hash among a string's inner ``GRAM``-byte pieces and
 its place; neighbouring strings share it, so one row stands for a whole range of starts. The
-second digit is the text around that range: equal ranges are repeated as a whole. Only where
-ranges agree in the first digit but not in the second are single strings compared, one range
-for each distinct surrounding. Groups that are still equal at full depth are the repeats.
+second key is the hash of the text around that range: equal ranges are repeated as a whole. Only where
+ranges agree in the first key but not in the second are single strings compared, one range
+for each distinct surrounding. Strings of equal hash are the repeats.
 
 Texts are UTF-8 bytes; null is empty; strings never cross documents. Strings are judged on the
 input, overlaps count, and repeated rows repeat each other's strings. Rest texts are bytes,
@@ -42,7 +42,7 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def string_ranges(docs: DataFrame, length: int) -> DataFrame:
-    """Ranges of string starts with a common least piece: document, first and last start, both digits."""
+    """Ranges of string starts with a common least piece: document, first and last start, both keys."""
     gram = min(GRAM, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
