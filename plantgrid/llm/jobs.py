@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantgrid.llm.clusters import cluster_vectors
 from plantgrid.llm.decontaminate import find_benchmark_text, hit_words
 from plantgrid.llm.lines import drop_repeated_lines
+from plantgrid.llm.middles import fill_in_middle, restored
 from plantgrid.llm.near_duplicates import link_near_duplicates
 from plantgrid.llm.neighbours import build_index, nearest
 from plantgrid.llm.ordering import token_sequences, training_order
 from plantgrid.llm.packing import placed, token_pieces
+from plantgrid.llm.repeated_passages import cut_repeated_passages
 from plantgrid.llm.repeated_strings import cut_repeated_strings
 from plantgrid.llm.resampling import resample
 from plantgrid.llm.secrets import CLEAR, KINDS, find_secrets, listed
@@ -105,3 +108,35 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words lie in 13-word passages that an earlier document holds, and a digest of the rest."""
+    found = cut_repeated_passages(load(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster among 40, its squared distance, and the clusters' sums and centroids."""
+    placed, clusters = cluster_vectors(load(spark, folder, "embeddings"))
+    total = clusters.agg(F.coalesce(F.sum("inertia"), F.lit(0))).first()[0]
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # one row per cluster
+    details = F.broadcast(clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), digest.alias("centroid_sha256")))
+    return placed.join(details, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("bigint").alias("inertia"), "centroid_sha256"
+    )
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, cuts and digests of output and restored text."""
+    found = fill_in_middle(load(spark, folder, "documents"))
+    return found.select(
+        "document.doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
