@@ -23,7 +23,7 @@ def point_bounds(bounds: DataFrame) -> DataFrame:
 
 
 def attach_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add lo, hi and bounded to rows keyed by point (broadcast lookup, size checked)."""
+    """Add lo, hi and bounded to rows keyed by point (a lookup)."""
     return df.join(point_bounds(bounds), "point", "left").withColumn(
         "bounded", F.coalesce(F.col("bounded"), F.lit(False))
     )

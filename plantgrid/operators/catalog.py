@@ -3,8 +3,7 @@
 The catalog has one row per feature of the wide table, in output order. ``kks`` lists
 the feature's member points separated by single spaces; NULL marks a derived feature.
 The member count decides how redundant sensors are combined. All catalog tables are
-metadata (one row per feature or point), so they are small and broadcast after a size
-check.
+metadata (one row per feature or point), so they are small, and Spark chooses how to join them.
 """
 
 from __future__ import annotations
@@ -182,5 +181,11 @@ def feature_names(catalog: DataFrame, sensor_only: bool = True) -> list[str]:
     return [r["chn"] for r in df.select("id", "chn").orderBy("id").collect()]
 
 
+def features_without_data(catalog: DataFrame) -> list[str]:
+    """Features that have neither member points nor a derivation."""
+    rows = catalog.where(F.col("kks").isNull() & ~F.col("chn").isin(list(DERIVED)))
+    return [r["chn"] for r in rows.select("chn").distinct().collect()]
+
+
 def anchor_name(catalog: DataFrame) -> str:
     return catalog.where(F.col("id") == ANCHOR_ID).select("chn").first()["chn"]

@@ -32,11 +32,8 @@ def combine(members_col, count, total, low, high, middle):
     )
 
 
-def fuse_features(series: DataFrame, catalog: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
-    """Regular fused series (feature, date, value) of every sensor feature of the catalog."""
-    members = sensor_members(catalog)
-    tagged = series.join(members, "point").select("feature", "members", "point", "date", "value")
-    grid = regular_grid(tagged, step, keys=["feature", "members", "point"], spread=["feature"])
+def fuse_grid(grid: DataFrame) -> DataFrame:
+    """Combine gridded members (feature, members, _day, date, filled) into (feature, _day, date, value)."""
     v = F.col("filled")
     fused = grid.groupBy("feature", "_day", "date").agg(
         F.first("members").alias("members"),
@@ -48,8 +45,17 @@ def fuse_features(series: DataFrame, catalog: DataFrame, step: int = DEFAULT_STE
     )
     return fused.select(
         "feature",
+        "_day",
         "date",
         combine(F.col("members"), F.col("n"), F.col("s"), F.col("lo"), F.col("hi"), F.col("mid")).alias(
             "value"
         ),
     )
+
+
+def fuse_features(series: DataFrame, catalog: DataFrame, step: int = DEFAULT_STEP) -> DataFrame:
+    """Regular fused series (feature, date, value) of every sensor feature of the catalog."""
+    members = sensor_members(catalog)
+    tagged = series.join(members, "point").select("feature", "members", "point", "date", "value")
+    grid = regular_grid(tagged, step, keys=["feature", "members", "point"], spread=["feature"])
+    return fuse_grid(grid).drop("_day")

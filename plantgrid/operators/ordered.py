@@ -229,3 +229,17 @@ def next_in_order(
     joined = local.join(carries, [*keys, CHUNK], "left")
     cols = [c for c in df.columns if c != CHUNK]
     return joined.select(*cols, F.coalesce(F.col("_lead"), F.col("_next_start")).alias(name))
+
+
+def latest_before(df: DataFrame, events: DataFrame, order: str = "date", value: str = "value") -> DataFrame:
+    """Add ``value``: that of the latest event before each row's time, else of the earliest later one.
+
+    ``events`` holds (order, value) with distinct times; one at a row's very time counts as later. NULL
+    only if there is no event. This is an as-of join without a join on time: rows and events are put in
+    one order and the events' values carried forward, chunk by chunk.
+    """
+    at = F.struct(F.col(order).alias("time"), F.col("_event"))
+    rows = df.withColumns({"_event": F.lit(False), value: F.lit(None).cast(events.schema[value].dataType)})
+    both = rows.unionByName(events.select(order, value).withColumn("_event", F.lit(True)), allowMissingColumns=True)
+    both = with_chunk(both, order).withColumn("_at", at)
+    return forward_fill(both, [], "_at", [value]).where(~F.col("_event")).select(*df.columns, value)

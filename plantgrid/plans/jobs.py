@@ -36,6 +36,7 @@ from plantgrid.operators.output import (
     normalized_stats as scaled_stats,
 )
 from plantgrid.operators.smooth import centered_moving_average as cma
+from plantgrid.plans.points import write_points
 from plantgrid.session import run_folder
 from plantgrid.sources import exports, lab, sinks, tables
 
@@ -58,6 +59,16 @@ def convert_exports_to_readings(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_parquet(spark, out, rows.schema).select(*exports.READINGS_COLUMNS)
 
 
+def import_export_folder(spark: SparkSession, exports_folder: str) -> DataFrame:
+    """Typed readings from a folder of raw export files, the files of each point merged.
+
+    Written as Parquet partitioned by point; ``file_name`` tells where a reading came from.
+    """
+    rows = exports.convert_lines(exports.read_export_folder(spark, exports_folder))
+    out = sinks.write_parquet(rows, f"{run_folder(spark, 'readings')}/readings", ["point"])
+    return sinks.read_parquet(spark, out, rows.schema)
+
+
 def quarantine_bad_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that fail a parse check, with the first failing check, written to a quarantine table.
 
@@ -195,7 +206,7 @@ def apply_range_rules(spark: SparkSession, folder: str, step: int = NATIVE_STEP)
     filtered = resample_ops.apply_range_rules(resampled(spark, folder, step), rules)
     listed = resample_ops.explode_rules(rules).select("point")
     sinks.write_parquet(
-        filtered.join(F.broadcast(listed), "point", "left_semi"),
+        filtered.join(listed, "point", "left_semi"),
         f"{run_folder(spark, 'range-rules')}/series",
         ["point"],
     )
@@ -246,16 +257,7 @@ def export_points(
         .select("point")
         .collect()
     ]
-    pts = list(dict.fromkeys(pts))
-    series = resampled(spark, folder, step).where(F.col("point").isin(pts))
-    wide = align(series, pts, pts[0], key="point")
-    from plantgrid.functions import round_half_even
-
-    rounded = wide.select(*[round_half_even(F.col(f"`{p}`")).alias(p) for p in pts], "date")
-    run = run_folder(spark, "export-points")
-    sinks.write_parquet(rounded, f"{run}/points.parquet")
-    sinks.write_csv(rounded, f"{run}/points.csv", sort_by=["date"])
-    return unpivot_wide(sinks.read_parquet(spark, f"{run}/points.parquet", rounded.schema), name="point")
+    return unpivot_wide(write_points(resampled(spark, folder, step), pts, run_folder(spark, "export-points")), name="point")
 
 
 # ---------------------------------------------------------------- features
@@ -356,8 +358,9 @@ def gate_counts(spark: SparkSession, folder: str, step: int = GRID_STEP) -> Data
 
 def result_table(spark: SparkSession, folder: str, step: int) -> DataFrame:
     """The gated result, written as Parquet (catalog order) and as CSV sorted by date."""
-    names = catalog_ops.feature_names(tables.catalog(spark, folder), sensor_only=False)
-    result = final_table(derived_table(spark, folder, step), names)
+    cat = tables.catalog(spark, folder)
+    names = catalog_ops.feature_names(cat, sensor_only=False)
+    result = final_table(derived_table(spark, folder, step), names, without_data=catalog_ops.features_without_data(cat))
     run = run_folder(spark, "result")
     sinks.write_parquet(result, f"{run}/result.parquet")
     stored = sinks.read_parquet(spark, f"{run}/result.parquet", result.schema)

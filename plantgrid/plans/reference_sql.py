@@ -41,14 +41,14 @@ _DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 _PARSED_DATE = f"CASE WHEN regexp_full_match(f2, {_DATE}) THEN TRY_CAST(f2 AS TIMESTAMP) END"
 
 
-def _resampled(step: int) -> str:
+def _resampled(step: int, source: str = "sensor_readings") -> str:
     return f"""
 point_bounds AS (
     SELECT name AS point, min("min") AS lo, max("max") AS hi FROM sensor_bounds GROUP BY name
 ),
 kept AS (
     SELECT point, date, {_NAN} AS v
-    FROM sensor_readings
+    FROM {source}
     WHERE date BETWEEN TIMESTAMP '2017-05-01 00:00:00' AND TIMESTAMP '2019-12-20 00:00:00'
 ),
 bounded AS (
@@ -141,10 +141,10 @@ lab_series AS (
 )"""
 
 
-def _features(step: int) -> str:
+def _features(step: int, source: str = "sensor_readings") -> str:
     return (
         "WITH"
-        + _resampled(step)
+        + _resampled(step, source)
         + ","
         + _RULES
         + ","
@@ -177,7 +177,7 @@ aligned AS (
 _MILLS = ("a", "b", "c", "d", "e", "f")
 
 
-def _derived(step: int) -> str:
+def _derived(step: int, source: str = "sensor_readings") -> str:
     n = 7 * 24 * 3600 // step
     lo, hi = n // 2, (n - 1) // 2
     feeds = " + ".join(f"feeder_{m}_rate" for m in _MILLS)
@@ -211,7 +211,7 @@ def _derived(step: int) -> str:
         f"SELECT 'ratio_{m}' AS feature, date, ratio_{m} AS value FROM smoothed" for m in _MILLS
     )
     return (
-        _features(step)
+        _features(step, source)
         + f""",
 filled AS (
     SELECT id, feature, date,
@@ -263,7 +263,7 @@ derived AS (
     )
 
 
-def _result(step: int) -> str:
+def _result(step: int, source: str = "sensor_readings") -> str:
     feeds = [f"feeder_{m}_rate" for m in _MILLS]
     cols = ",\n           ".join(
         f"max(value) FILTER (WHERE feature = '{c}') AS {c}" for c in ["unit_load", *feeds]
@@ -271,7 +271,7 @@ def _result(step: int) -> str:
     total = " + ".join(f"coalesce({f}, 0)" for f in feeds)
     anyf = " OR ".join(f"coalesce({f}, 0) >= 1" for f in feeds)
     return (
-        _derived(step)
+        _derived(step, source)
         + f""",
 gate_wide AS (
     SELECT date,
@@ -289,6 +289,10 @@ projected AS (
     FROM derived d
     JOIN kept_dates k ON d.date = k.date
     JOIN feature_catalog c ON c.chn = d.feature
+    UNION ALL
+    SELECT c.id, c.chn, k.date, NULL
+    FROM feature_catalog c CROSS JOIN kept_dates k
+    WHERE c.kks IS NULL AND c.chn NOT IN ('extra_coal', {", ".join(f"'ratio_{m}'" for m in _MILLS)}, 'date')
 ),
 rounded AS (
     SELECT id, feature, date, round_even(value, 4) AS value FROM projected
@@ -858,3 +862,104 @@ SELECT v.point, time_bucket(INTERVAL '{NATIVE_STEP} seconds', v.date, TIMESTAMP
 FROM v LEFT JOIN b ON v.point = b.point
 GROUP BY 1, 2
 """
+
+# ------------------------------------------------------------------ continuous readings
+
+IMPORTED_READINGS_SQL = f"SELECT * EXCLUDE (line_no) FROM ({CONVERTED_READINGS_SQL})"
+
+CONTINUOUS_FEATURES_SQL = _features(NATIVE_STEP, "continuous_readings") + "\nSELECT feature, date, value FROM fused\n"
+
+CONTINUOUS_FEATURE_TABLE_SQL = _result(NATIVE_STEP, "continuous_readings") + "\nSELECT feature, date, value FROM result\n"
+
+DAILY_COAL_SQL = (
+    _features(NATIVE_STEP, "continuous_readings")
+    + f""",
+times AS (
+    SELECT date, max(value) FILTER (WHERE feature = 'unit_load') AS load,
+           coalesce(sum(value) FILTER (WHERE feature IN ({", ".join(f"'feeder_{m}_rate'" for m in _MILLS)})), 0) AS feed
+    FROM fused GROUP BY date
+),
+days AS (
+    SELECT date::DATE AS day, sum(load) / 180 AS energy_mwh, sum(feed) / 180 AS coal_t
+    FROM times WHERE load IS NOT NULL GROUP BY 1
+),
+samples AS (SELECT date, value FROM lab_series WHERE feature = 'net_calorific'),
+known AS (
+    SELECT d.*, coalesce((SELECT arg_max(value, date) FROM samples s WHERE s.date < d.day + 1),
+                         (SELECT arg_min(value, date) FROM samples s WHERE s.date >= d.day + 1)) AS calorific
+    FROM days d
+)
+SELECT day, energy_mwh, coal_t, coal_t / nullif(energy_mwh, 0) AS coal_per_mwh, calorific,
+       coal_t * calorific / nullif(energy_mwh, 0) AS heat_rate
+FROM known
+"""
+)
+
+DOWN_PERIODS_SQL = f"""
+WITH members AS (SELECT DISTINCT unnest(string_split(kks, ' ')) AS point FROM feature_catalog WHERE chn = 'unit_load'),
+hours AS (
+    SELECT date_trunc('hour', date) AS hour, median({_NAN}) AS load
+    FROM continuous_readings SEMI JOIN members USING (point)
+    WHERE ({_NAN}) IS NOT NULL GROUP BY 1
+),
+down AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (ORDER BY hour) AS run FROM hours WHERE load < 200)
+SELECT min(hour) AS start_at, max(hour) + INTERVAL 1 HOUR AS end_at, count(*) AS hours, max(load) AS max_load
+FROM down GROUP BY run
+"""
+
+SENSOR_DRIFT_SQL = (
+    "WITH"
+    + _resampled(NATIVE_STEP, "continuous_readings")
+    + """,
+members AS (
+    SELECT DISTINCT id AS feature_id, chn AS feature, "min" AS lo, "max" AS hi, unnest(string_split(kks, ' ')) AS point
+    FROM feature_catalog
+),
+known AS (SELECT m.*, r.date, r.value FROM members m JOIN resampled r USING (point) WHERE r.value IS NOT NULL),
+levels AS (SELECT feature_id, date, median(value) AS level FROM known GROUP BY 1, 2 HAVING count(*) > 1)
+SELECT feature_id, feature, point, date::DATE AS day, count(*) AS compared, avg(value - level) AS mean_deviation,
+       avg(abs(value - level)) AS mean_abs_deviation,
+       CASE WHEN any_value(hi) > any_value(lo) THEN avg(abs(value - level)) / (any_value(hi) - any_value(lo)) END AS relative
+FROM known JOIN levels USING (feature_id, date)
+GROUP BY feature_id, feature, point, date::DATE
+"""
+)
+
+FILLED_GAPS_SQL = (
+    "WITH"
+    + _resampled(NATIVE_STEP, "continuous_readings")
+    + """,
+pairs AS (
+    SELECT point, date AS gap_start, value AS carried,
+           lead(date) OVER following AS gap_end, lead(value) OVER following AS next_value
+    FROM resampled WHERE value IS NOT NULL
+    WINDOW following AS (PARTITION BY point ORDER BY date)
+)
+SELECT point, gap_start, gap_end, (epoch(gap_end - gap_start) / 20)::BIGINT - 1 AS missing, carried, next_value
+FROM pairs WHERE gap_end - gap_start > INTERVAL 1 HOUR
+"""
+)
+
+LAB_ALIGNMENT_SQL = (
+    "WITH"
+    + _resampled(NATIVE_STEP)
+    + ","
+    + _RULES
+    + ","
+    + _LAB
+    + """,
+spans AS (
+    SELECT point, min(date) AS first, max(date) AS last
+    FROM filtered SEMI JOIN (SELECT unnest(string_split(kks, ' ')) AS point FROM feature_catalog WHERE id = 0) USING (point)
+    GROUP BY point
+),
+counted AS (
+    SELECT feature, count(*) AS samples,
+           count(*) FILTER (WHERE epoch_us(date) % 20000000 = 0
+               AND EXISTS (SELECT 1 FROM spans WHERE s.date BETWEEN first AND last)) AS on_anchor
+    FROM lab_series s GROUP BY feature
+)
+SELECT DISTINCT c.measure AS feature, coalesce(samples, 0) AS samples, coalesce(on_anchor, 0) AS on_anchor, on_anchor / samples AS share
+FROM lab_catalog c LEFT JOIN counted ON feature = measure
+"""
+)

@@ -77,11 +77,13 @@ def _prepared(lines: DataFrame) -> DataFrame:
 
 
 def convert_lines(lines: DataFrame, marker: str = "_20") -> DataFrame:
-    """Typed readings from export lines: one row per data line, nothing removed or sorted."""
+    """Typed readings from export lines: one row per data line, nothing removed or sorted.
+
+    Lines numbered within their file (``line_no``) keep their number.
+    """
     f = F.col("_fields")
     return _prepared(lines).select(
-        "file_name",
-        "line_no",
+        *[c for c in ("file_name", "line_no") if c in lines.columns],
         point_from_file_name(F.col("file_name"), marker).alias("point"),
         parse_row_number(_field(f, 0)).alias("row_number"),
         parse_date(_field(f, 1)).alias("date"),
@@ -131,31 +133,12 @@ def file_points(lines: DataFrame, marker: str = "_20") -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw export files of a folder as lines tagged with their file name.
-
-    Each line keeps its text; files without ``_`` in the name are left out by the
-    conversion. Use this when exports arrive as files rather than as a lines table.
-    """
-    return spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
-    )
-
+    """The raw export files of a folder as lines with their file name, in no order.
 
-def read_export_csv(
-    spark: SparkSession, folder: str, header: bool = False, marker: str = "_20"
-) -> DataFrame:
-    """Export CSV files of a folder read directly with their fixed schema.
-
-    Only files with ``_`` in the name are read; the point comes from the file name.
-    Bad fields become NULL.
+    Files without ``_`` in the name are left out. Only a newline ends a line, so a carriage return
+    stays with its line for the conversion to strip, and quotation marks are plain text.
     """
-    schema = "row_number BIGINT, date TIMESTAMP_NTZ, value DOUBLE, status STRING"
-    df = (
-        spark.read.schema(schema)
-        .option("header", header)
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("pathGlobFilter", "*_*")
-        .csv(folder)
-    )
-    return df.withColumn("point", point_from_file_name(F.col("_metadata.file_name"), marker))
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*_*").text(folder)
+    # Spark gives the name as part of a URL, in which a plus sign stands for itself
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))

@@ -124,9 +124,9 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written here; an empty text stays apart from a missing one."""
+def read_csv(spark: SparkSession, path: str, schema, **options) -> DataFrame:
+    """Read a CSV with a header and the given columns; an empty text ("") stays apart from a missing one."""
     empty = "\u0001"
-    df = spark.read.options(header=True, emptyValue=empty).schema(schema).csv(path)
+    df = spark.read.options(header=True, emptyValue=empty, **options).schema(schema).csv(path)
     texts = [c for c, kind in df.dtypes if kind == "string"]
     return df.withColumns({c: F.when(F.col(c) == empty, "").otherwise(F.col(c)) for c in texts})

@@ -126,7 +126,7 @@ def out_of_bounds_alerts(readings: DataFrame, bounds: DataFrame, target: str, ch
     """One alert per arriving reading outside its point's bounds, appended exactly once."""
     b = bounds_ops.point_bounds(bounds)
     v = nan_to_null("value")
-    joined = readings.select("point", "date", v.alias("value"), "loaded_at").join(F.broadcast(b), "point")
+    joined = readings.select("point", "date", v.alias("value"), "loaded_at").join(b, "point")
     alerts = joined.where(F.col("value").isNotNull() & ((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi"))))
     out = alerts.select(
         "point",

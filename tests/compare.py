@@ -11,6 +11,7 @@ import pandas as pd
 
 TABLES = (
     "sensor_readings",
+    "continuous_readings",
     "export_lines",
     "lab_results",
     "feature_catalog",

@@ -204,6 +204,8 @@ def test_final_output_order_rounding_and_fill(spark):
     assert out[0].date == int((_at(0) - dt.datetime(1970, 1, 1)).total_seconds())
     with pytest.raises(KeyError):
         final_output(_wide(spark, rows), [*names, "not_there"])
+    empty = final_output(_wide(spark, rows), ["idle", *names], without_data=["idle", "unit_load"])
+    assert [(r.idle, r.unit_load) for r in empty.orderBy("date").collect()] == [(None, 300.1235), (None, 300.0)]
 
 
 def test_rounding_half_even(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plantgrid.plans import jobs
+from plantgrid.plans import jobs, reports
 from plantgrid.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -47,20 +47,16 @@ CASES = [
     (jobs.final_output, ref.FINAL_RESULT_SQL, ["feature", "date"], 1.0001e-4),
     (jobs.normalized_stats, ref.NORMALIZED_STATISTICS_SQL, ["feature"], 1e-6),
     (jobs.resample_bounding_modes, ref.BOUNDING_MODE_MEANS_SQL, ["point", "date"], 1e-9),
+    (reports.daily_coal_report, ref.DAILY_COAL_SQL, ["day"], 1e-9),
+    (reports.unit_down_periods, ref.DOWN_PERIODS_SQL, ["start_at"], 1e-9),
+    (reports.redundant_sensor_drift, ref.SENSOR_DRIFT_SQL, ["feature_id", "point", "day"], 1e-9),
+    (reports.filled_gap_report, ref.FILLED_GAPS_SQL, ["point", "gap_start"], 1e-9),
+    (reports.lab_alignment_report, ref.LAB_ALIGNMENT_SQL, ["feature"], 1e-9),
 ]
 
 
-PROJECTION_FAILS_ON_ODD = {jobs.final_output, jobs.normalized_stats}
-
-
 @pytest.mark.parametrize("job,sql,key,tol", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_job_matches_reference(spark, data_root, tables, job, sql, key, tol):
     folder = f"{data_root}/{tables}"
-    if tables == "odd" and job in PROJECTION_FAILS_ON_ODD:
-        # The odd catalog lists features with neither members nor a derivation, so the
-        # result has no column for them and the catalog projection must stop the run.
-        with pytest.raises(KeyError, match="columns missing"):
-            job(spark, folder).collect()
-        return
     assert_same_rows(job(spark, folder), duckdb_rows(folder, sql), key, tol)

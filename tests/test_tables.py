@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from plantgrid.operators.align import replace_series
 from plantgrid.plans import jobs
-from plantgrid.plans.feature_table import FeatureTableRun
+from plantgrid.plans.feature_table import FeatureTableRun, RunSettings
 from plantgrid.sources import lab, sinks, tables
 
 
@@ -33,7 +33,7 @@ def test_marker_replaces_an_empty_leftover(spark, scratch):
 
 def test_stage_of_another_step_is_not_reused(spark, scratch):
     for step, reused in ((3600, []), (3600, ["wide"]), (7200, [])):
-        run = FeatureTableRun(spark, "/tables", run_dir=f"{scratch}/run", step=step)
+        run = FeatureTableRun(spark, "/tables", run_dir=f"{scratch}/run", settings=RunSettings(step))
         got = run._stage("wide", lambda: spark.range(1).select(F.lit(step).alias("step"))).first()
         assert (got.step, run.reused) == (step, reused)
 
