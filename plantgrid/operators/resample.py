@@ -170,3 +170,17 @@ def exclude_periods(
     for s in spans[1:]:
         hit = hit | s
     return series.where(~hit)
+
+
+def exclude_listed_periods(series: DataFrame, periods: DataFrame) -> DataFrame:
+    """Drop rows whose date lies in any period of a table with start_at and end_at (exclusive).
+
+    For lists too long for :func:`exclude_periods`. Every period is dealt to the days it touches, so rows
+    meet only those of their own day. Periods may overlap; one with a missing or reversed end holds nothing.
+    """
+    known = periods.where(F.col("start_at") < F.col("end_at")).select("start_at", "end_at")
+    last = F.to_date(F.col("end_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    daily = known.withColumn("_day", F.explode(F.sequence(F.to_date("start_at"), last)))
+    rows = series.withColumn("_day", F.to_date("date"))
+    inside = (rows["_day"] == daily["_day"]) & (rows["date"] >= daily["start_at"]) & (rows["date"] < daily["end_at"])
+    return rows.join(daily, inside, "left_anti").select(*series.columns)

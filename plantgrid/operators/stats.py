@@ -7,7 +7,7 @@ missing throughout (Spark orders NaN above every number, which would corrupt max
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null, round_half_even
@@ -62,12 +62,33 @@ def repeat_counts(readings: DataFrame) -> DataFrame:
     return prev.groupBy("point").agg(F.count_if(F.col("value") == F.col("prev_value")).alias("repeats"))
 
 
+def exact_quantiles(readings: DataFrame, shares: dict[str, float], accuracy: int = 10_000) -> DataFrame:
+    """Per point, the smallest values with at least the given shares of its values at or below them.
+
+    A sketch first brackets each quantile by two values whose ranks lie a few ``accuracy``-ths apart. One
+    more pass counts the values below the bracket and each value inside it, and the counts point out the
+    quantile. So no task holds more than that sliver of a point's distinct values, however many it has.
+    """
+    values = _values(readings).where(F.col("value").isNotNull())
+    ends = [min(max(share + side * 2 / accuracy, 0.0), 1.0) for share in shares.values() for side in (-1, 1)]
+    sketch = values.groupBy("point").agg(F.count("value").alias("n"), F.percentile_approx("value", ends, accuracy).alias("ends"))
+    wanted = [
+        F.struct(F.lit(name).alias("name"), F.ceil(F.lit(share) * F.col("n")).alias("rank"), F.col("ends")[2 * i].alias("lo"), F.col("ends")[2 * i + 1].alias("hi"))
+        for i, (name, share) in enumerate(shares.items())
+    ]
+    near = values.join(sketch.select("point", F.array(*wanted).alias("wanted")), "point").select("point", "value", F.inline("wanted"))
+    # all values below a bracket count as one, which comes first as a NULL
+    cell = F.when(F.col("value") >= F.col("lo"), F.col("value"))
+    counts = near.where(F.col("value") <= F.col("hi")).groupBy("point", "name", "rank", cell.alias("value")).agg(F.count("*").alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy("point", "name").orderBy("value"))
+    reached = counts.withColumn("upto", upto).where(F.col("upto") >= F.col("rank"))
+    return reached.groupBy("point").agg(*[F.min(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in shares])
+
+
 def describe_extended(readings: DataFrame) -> DataFrame:
     """Counts, extremes, mean, sample standard deviation, exact quartiles and repeats.
 
-    The quartiles are the smallest values with at least 25% (75%) of the values at or
-    below them. Spark's exact percentile keeps one count per distinct value of a point,
-    so its memory follows the number of distinct values, not of readings.
+    The quartiles are the smallest values with at least 25% (75%) of the values at or below them.
     """
     v = F.col("value")
     base = _values(readings).groupBy("point").agg(
@@ -77,10 +98,9 @@ def describe_extended(readings: DataFrame) -> DataFrame:
         F.min(v).alias("min_value"),
         F.avg(v).alias("avg_value"),
         F.stddev_samp(v).alias("stddev"),
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY value)").alias("p25"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY value)").alias("p75"),
     )
-    return base.join(repeat_counts(readings), "point", "left").select(
+    quartiles = exact_quantiles(readings, {"p25": 0.25, "p75": 0.75})
+    return base.join(quartiles, "point", "left").join(repeat_counts(readings), "point", "left").select(
         "point",
         "rows",
         "values",
@@ -94,51 +114,17 @@ def describe_extended(readings: DataFrame) -> DataFrame:
     )
 
 
-QUANTILES = (0.25, 0.5, 0.75)
-# Offsets around each quantile at which the sketch proposes candidate values.
-CANDIDATE_OFFSETS = (-0.009, -0.006, -0.003, 0.0, 0.003)
-
-
-def approx_point_quantiles(readings: DataFrame, accuracy: int = 10_000, rank_error: float = 0.01) -> DataFrame:
+def approx_point_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and median per point, each one of the point's values.
 
-    A quantile sketch (bounded size per point) proposes a few candidate values around
-    each quantile; one more pass counts, for every candidate, the values at or below it,
-    and the candidate whose count is closest to q * n, within q * n +- rank_error * n,
-    is kept. The count pass matters when a run of equal values (a stuck sensor) straddles
-    the quantile: the sketch's value then has far more values at or below it than q * n,
-    and the value just below the run is the one within the rank bound. When a run is so
-    long that no value is within the bound, the candidate closest to q * n is kept.
+    One pass with a sketch of bounded size per point; its ranks are off by at most 1 / ``accuracy`` of the
+    point's values.
     """
-    v = F.col("value")
-    probs = [min(max(q + o, 0.0), 1.0) for q in QUANTILES for o in CANDIDATE_OFFSETS]
-    values = _values(readings).where(v.isNotNull())
-    sketch = values.groupBy("point").agg(
-        F.count(v).alias("values"), F.percentile_approx(v, probs, accuracy).alias("cand")
-    )
-    counted = values.join(sketch.select("point", "cand"), "point").groupBy("point").agg(
-        *[F.count_if(v <= F.col("cand")[i]).alias(f"le{i}") for i in range(len(probs))]
+    values = _values(readings).where(F.col("value").isNotNull())
+    found = values.groupBy("point").agg(
+        F.count("value").alias("values"), F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q")
     )
-    per_point = sketch.join(counted, "point")
-    k = len(CANDIDATE_OFFSETS)
-    out = []
-    for qi, q in enumerate(QUANTILES):
-        n = F.col("values")
-        target = F.lit(q) * n
-        options = []
-        for j in range(k):
-            i = qi * k + j
-            le = F.col(f"le{i}")
-            ok = (le >= target - F.lit(rank_error) * n) & (le <= target + F.lit(rank_error) * n + 1)
-            options.append(
-                F.struct(
-                    (~ok).cast("int").alias("outside"),
-                    F.abs(le - target).alias("miss"),
-                    F.col("cand")[i].alias("value"),
-                )
-            )
-        out.append(F.array_min(F.array(*options))["value"].alias(f"p{int(q * 100)}"))
-    return per_point.select("point", "values", *out)
+    return found.select("point", "values", *[F.col("q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))])
 
 
 def approx_distinct_values(readings: DataFrame, rsd: float = 0.01) -> DataFrame:

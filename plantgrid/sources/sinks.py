@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -103,6 +105,16 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.schema(schema).parquet(path).select([f"`{c}`" for c in schema.fieldNames()])
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Sequence[str | None]) -> DataFrame:
+    """The rows with the given values of a partition column; only their folders are read."""
+    folder = f"in_{column}"
+    df = spark.read.schema(StructType([*schema.fields, StructField(folder, StringType())])).parquet(path)
+    wanted = F.col(folder).isin([f"_{v}" for v in values if v is not None])
+    if None in values:
+        wanted = wanted | F.col(folder).isNull()
+    return df.where(wanted).select([f"`{c}`" for c in schema.fieldNames()])
+
+
 def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> str:
     """A CSV twin with a header; with sort_by the files are range-partitioned and sorted,
     so reading the part files in name order gives the rows in that order."""

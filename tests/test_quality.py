@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from plantgrid.operators import quality
+from plantgrid.operators import quality, resample
 from plantgrid.operators.coal import daily_coal
 from plantgrid.operators.ordered import latest_before
 
@@ -67,3 +67,13 @@ def test_filled_gaps(spark):
     rows = [("p", at(0), 1.0), ("p", at(0, 3600), 2.0), ("p", at(0, 5000), None), ("p", at(0, 7220), 3.0), ("p", at(50), 4.0), ("q", at(9), 1.0)]
     got = quality.filled_gaps(spark.createDataFrame(rows, POINTS), 20).orderBy("gap_start").collect()
     assert [tuple(r) for r in got] == [("p", at(1), at(0, 7220), 180, 2.0, 3.0), ("p", at(0, 7220), at(50), 8638, 3.0, 4.0)]
+
+
+def test_listed_periods_are_left_out(spark):
+    rows = spark.createDataFrame([("p", at(h), float(h)) for h in range(0, 200, 5)], POINTS)
+    periods = [(at(10), at(20)), (at(15), at(15)), (at(20), at(72)), (at(90), None), (at(120), at(100)), (at(100), at(101)), (at(100), at(105))]
+    table = spark.createDataFrame(periods, "start_at timestamp_ntz, end_at timestamp_ntz")
+    got = sorted(r.value for r in resample.exclude_listed_periods(rows, table).collect())
+    assert got == [h for h in range(0, 200, 5) if not (10 <= h < 72 or 100 <= h < 105)]
+    plan = resample.exclude_listed_periods(rows, table)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan

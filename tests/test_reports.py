@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -26,16 +28,22 @@ def test_approx_quantiles_rank_error(spark, sf001):
         n = len(v)
         row = got.loc[point]
         assert row["values"] == n
-        distinct = sorted(set(v))
         for q, col in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
-            lo, hi = q * n - 0.01 * n, q * n + 0.01 * n + 1
             assert row[col] in set(v)
-            le = (v <= row[col]).sum()
-            if any(lo <= (v <= x).sum() <= hi for x in distinct):
-                assert lo <= le <= hi, (point, q)
-            else:
-                # A run of one value straddles the quantile by more than the bound.
-                assert (v < row[col]).sum() <= hi and le >= lo, (point, q)
+            assert (v < row[col]).sum() <= q * n + 0.01 * n and (v <= row[col]).sum() >= q * n - 0.01 * n, (point, q)
+
+
+def test_exact_quantiles_with_a_coarse_sketch(spark):
+    rng = random.Random(1)
+    values = [("many", rng.random()) for _ in range(3000)] + [("ties", float(rng.randint(0, 3))) for _ in range(2000)]
+    values += [("one", 5.0), ("two", 1.0), ("two", 2.0), ("none", None), ("none", float("nan"))]
+    shares = {"first": 0.25, "middle": 0.5, "last": 1.0}
+    readings = spark.createDataFrame(values, "point string, value double").withColumn("date", F.lit(None).cast("timestamp_ntz"))
+    got = {r.point: tuple(r)[1:] for r in stats.exact_quantiles(readings.repartition(6), shares, accuracy=50).collect()}
+    assert "none" not in got and len(got) == 4
+    for point, found in got.items():
+        ordered = sorted(v for p, v in values if p == point)
+        assert found == tuple(ordered[max(math.ceil(share * len(ordered)), 1) - 1] for share in shares.values()), point
 
 
 def test_approx_distinct_error(spark, sf001):

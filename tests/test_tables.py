@@ -16,6 +16,9 @@ def test_point_names_survive_partitioned_tables_and_csv(spark, scratch):
     sinks.write_parquet(rows, f"{scratch}/table", ["point"])
     got = sinks.read_parquet(spark, f"{scratch}/table", rows.schema).orderBy("value").collect()
     assert [r.point for r in got] == names
+    some = sinks.read_partitions(spark, f"{scratch}/table", rows.schema, "point", ["", "P", None])
+    assert sorted(r.value for r in some.collect()) == [0.0, 2.0, 4.0]
+    assert "PartitionFilters: [(in_point" in some._jdf.queryExecution().executedPlan().toString()
     sinks.write_single_csv(rows, f"{scratch}/report.csv")
     got = sinks.read_csv(spark, f"{scratch}/report.csv", rows.schema).orderBy("value").collect()
     assert [r.point for r in got] == names
