@@ -3,15 +3,14 @@
 Two documents link when they share at least ``percent`` % of their distinct shingles. Documents
 with equal sets form one class and are compared once. A pair can only reach the threshold if it
 shares one of the first shingles of both sets in a common order, so classes meet in tiles of
-one such shingle each. The order puts shingles of shared passages last, which keeps tiles
+one such shingle and one band of sizes each. The order puts shingles of shared passages last, which keeps tiles
 small, and large tiles are cut into parts that spread over the cluster.
 
 Within a tile, sizes and hashed bitmaps decide first: a set's bitmap holds the parity of its
 shingles per bit, so the bits in which two bitmaps differ are at most the shingles in which the
 sets differ, and bound the overlap from above. What passes is intersected exactly. A tile
-hands on just enough pairs to connect its classes; only where one of them fails the exact test
-does it hand on all pairs of classes that are not yet connected. So every link between different
-sets counts, without listing the pairs of a group.
+hands on just enough pairs to connect its classes, and others only where those fail the exact
+test. So every link between different sets counts, without listing the pairs of a group.
 
 Words are separated by ASCII white space, with A-Z lower-cased. A text of fewer words than a
 shingle is one shingle; null and wordless texts are empty and link with nothing. Repeated rows
@@ -21,12 +20,13 @@ whatever their names, by :func:`drop_near_duplicates`.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.llm.graph import components
@@ -39,7 +39,7 @@ CELLS = 1 << 22
 #: Widest bitmap, in bits.
 WIDEST = 4096
 #: Classes in one part of a tile.
-PART = 1024
+PART = 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -122,39 +122,40 @@ def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 @dataclass
 class Member:
-    """A class in a tile; ``bits`` is its bitmap of ``width`` bits as one number."""
+    """A class in a tile; ``bits`` is its bitmap of ``width`` bits as one number.
+
+    ``own`` tells whether it belongs to the tile's band of sizes or visits from the one below.
+    """
 
     node: int
     size: int
     width: int
     bits: int
-    component: int | None
+    own: bool
+    component: int
+    failed: set[int]
 
 
-def may_link(one: Member, other: Member, percent: int) -> bool:
-    """Whether sizes and bitmaps leave room for the threshold."""
+def most_overlap(one: Member, other: Member, percent: int) -> int:
+    """The most shingles that sizes and bitmaps let two sets share; 0 if that can't reach the threshold."""
     low, high = (one, other) if one.size < other.size else (other, one)
     if low.size * 100 < high.size * percent:
-        return False
+        return 0
     bits, width = high.bits, high.width
     while width > low.width:  # parities of a wider bitmap fold into a narrower one
         width //= 2
         bits = (bits >> width) ^ (bits & ((1 << width) - 1))
     overlap = (low.size + high.size - (low.bits ^ bits).bit_count()) // 2
-    return overlap * 100 >= (low.size + high.size - overlap) * percent
+    return overlap if overlap * 100 >= (low.size + high.size - overlap) * percent else 0
 
 
-def partners(tile: list[Member], percent: int, everyone: bool) -> Iterator[tuple[Member, Member]]:
-    """Pairs of a tile that may link: all between components, or just enough to connect whatever they connect."""
-    if everyone:
-        for i, one in enumerate(tile):
-            yield from ((one, o) for o in tile[:i] if o.component != one.component and may_link(one, o, percent))
-        return
+def first_partners(tile: list[Member], percent: int) -> Iterator[tuple[Member, Member]]:
+    """Just enough pairs that may link to connect whatever they can connect."""
     trees: list[list[Member]] = []
     for one in tile:
         joined, apart = [one], []
         for tree in trees:
-            partner = next((o for o in tree if may_link(one, o, percent)), None)
+            partner = next((o for o in tree if (one.own or o.own) and most_overlap(one, o, percent)), None)
             if partner is None:
                 apart.append(tree)
             else:
@@ -164,44 +165,75 @@ def partners(tile: list[Member], percent: int, everyone: bool) -> Iterator[tuple
         trees = [*apart, joined]
 
 
-def tiles(classes: DataFrame) -> DataFrame:
-    """One row per class and tile it belongs to; a tile is a key shared by classes, or a part of it."""
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1")
-    parts = F.expr(f"int(ceil(members / {PART}))")
-    own = F.expr("int(pmod(xxhash64(node), parts))")
-    spread = shared.withColumn("parts", parts).withColumn("own", own)
-    pairs = F.expr("transform(sequence(0, parts - 1), p -> struct(least(p, own) as low, greatest(p, own) as high))")
-    return written(spread.select("node", "key", F.explode(pairs).alias("part")).select("node", "key", "part.low", "part.high"), "shingle-tiles")
-
+def more_partners(tile: list[Member], percent: int, most: int) -> Iterator[tuple[Member, Member]]:
+    """Untested pairs that may link two components, the likeliest first.
 
-def compare(rows: DataFrame, classes: DataFrame, percent: int, connected: DataFrame | None = None) -> DataFrame:
-    """Pairs (a, b) that may link, with their tile's key.
-
-    Without ``connected``, a spanning forest of each tile's possible links; with it, all possible
-    links outside the class's own component.
+    No class gets more than ``most`` partners from one component.
     """
-    details = classes.select("node", "size", "bitmap")
-    if connected is None:
-        details = details.withColumn("component", F.lit(None).cast("bigint"))
-    else:
-        details = details.join(connected, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    known = connected is not None
+    groups: dict[int, list[Member]] = defaultdict(list)
+    taken: Counter[tuple[int, int]] = Counter()
+    for one in tile:
+        likely = []
+        for component, group in groups.items():
+            if component != one.component and taken[one.node, component] < most:
+                for o in group:
+                    if (one.own or o.own) and taken[o.node, one.component] < most and o.node not in one.failed:
+                        if overlap := most_overlap(one, o, percent):
+                            likely.append((overlap / o.size, o))
+        for _, o in sorted(likely, key=lambda pair: -pair[0]):
+            if taken[one.node, o.component] < most and taken[o.node, one.component] < most:
+                taken[one.node, o.component] += 1
+                taken[o.node, one.component] += 1
+                yield one, o
+        groups[one.component].append(one)
+
+
+def partners(tile: list[Member], percent: int, most: int) -> Iterator[tuple[Member, Member]]:
+    return more_partners(tile, percent, most) if most else first_partners(tile, percent)
+
+
+def tiles(classes: DataFrame, percent: int) -> DataFrame:
+    """One row per class and tile it belongs to.
+
+    A tile holds the classes of one band of sizes that share a key, and as visitors those of the band
+    below, since sets that link lie at most one band apart. A large tile is cut into parts.
+    """
+    # a little wider than the greatest ratio of linked sizes, so that rounding can't part them by two bands
+    band = F.floor(F.log("size") / F.log(F.lit(100 / percent + 0.05)))
+    banded = classes.select("node", "keys", F.explode(F.array(band, band + 1)).alias("band"), band.alias("home"))
+    keyed = banded.select("node", (F.col("band") == F.col("home")).alias("own"), "band", F.explode("keys").alias("key"))
+    keyed = keyed.select("node", "own", F.xxhash64("key", "band").alias("key"))
+    counts = keyed.groupBy("key").agg(F.count("*").alias("members"), F.max("own").alias("any"))
+    counts = written(counts.where("members > 1 AND any").select("key", F.expr(f"int(ceil(members / {PART}))").alias("parts")), "shared-keys")
+    shared = keyed.join(counts, "key").withColumn("part", F.expr("int(pmod(xxhash64(node), parts))"))
+    pairs = F.expr("transform(sequence(0, parts - 1), p -> struct(least(p, part) as low, greatest(p, part) as high))")
+    return written(shared.select("node", "own", "key", F.inline(pairs)), "shingle-tiles")
+
+
+def compare(rows: DataFrame, classes: DataFrame, percent: int, most: int, connected: DataFrame, failed: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link and aren't tested, with their tile's key.
+
+    ``most`` is 0 at first. Later it bounds a class's partners from one component; ``connected`` then holds
+    the components found so far, and ``failed`` the pairs tested in vain.
+    """
+    both = failed.select("a", "b").union(failed.select("b", "a"))
+    known = both.groupBy(F.col("a").alias("node")).agg(F.collect_list("b").alias("failed"))
+    details = classes.select("node", "size", "bitmap").join(connected, "node", "left").join(known, "node", "left")
+    details = details.withColumn("component", F.coalesce("component", "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, members, found = None, [], []
         for batch in batches:
-            for key, low, high, node, size, bitmap, component in zip(*(column.to_pylist() for column in batch.columns)):
+            for key, low, high, node, size, bitmap, own, component, failed in zip(*(column.to_pylist() for column in batch.columns)):
                 if tile != (key, low, high):
-                    found += [(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, known)]
+                    found += [(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, most)]
                     tile, members = (key, low, high), []
-                members.append(Member(node, size, 8 * len(bitmap), int.from_bytes(bitmap, "big"), component))
+                members.append(Member(node, size, 8 * len(bitmap), int.from_bytes(bitmap, "big"), own, component, set(failed or ())))
             yield pairs_of(found)
             found = []
-        yield pairs_of([(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, known)])
+        yield pairs_of([(min(a.node, b.node), max(a.node, b.node), tile[0]) for a, b in partners(members, percent, most)])
 
-    members = rows.join(details, "node").select("key", "low", "high", "node", "size", "bitmap", "component")
+    members = rows.join(details, "node").select("key", "low", "high", "node", "size", "bitmap", "own", "component", "failed")
     members = members.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "size", "node")
     return members.mapInArrow(run, "a bigint, b bigint, key bigint")
 
@@ -247,6 +279,32 @@ def sets_of(docs: DataFrame, classes: DataFrame, nodes: DataFrame, words: int) -
     return written(found.join(wanted, "identity").select("node", "shingles"), "shingle-sets")
 
 
+def connect(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The connected components of all links between classes: node, component.
+
+    Every tile proposes just enough pairs to connect its classes. Where some fail the exact test, the
+    tile proposes others, more of them each time, until none is left that could still connect anything.
+    """
+    spark, rows, most = docs.sparkSession, tiles(classes, percent), 0
+    joined = spark.createDataFrame([], "node bigint, component bigint")
+    links = failed = spark.createDataFrame([], "a bigint, b bigint")
+    sets = None
+    while True:
+        pairs = written(compare(rows, classes, percent, most, joined, failed), "possible-links")
+        if sets is None:  # whatever may link in some tile is proposed there at once
+            sets = sets_of(docs, classes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), words)
+        tested = written(exact(pairs, sets, percent), "tested-links")
+        new = tested.where("linked").select("a", "b")
+        if not new.isEmpty():
+            links = links.union(new)
+            joined = components(links)
+        missed = tested.where("NOT linked").select("a", "b")
+        if missed.isEmpty():
+            return joined
+        failed, most = failed.union(missed), most * 32 or 2
+        rows = written(rows.join(pairs.join(missed, ["a", "b"], "left_semi").select("key").distinct(), "key", "left_semi"), "open-tiles")
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the least doc_id reachable by links."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -254,16 +312,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     grouped = found.where("size > 0").groupBy("identity")
     classes = grouped.agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("size", "bitmap", "keys")])
     classes = written(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
-    rows = tiles(classes)
-    first = written(compare(rows, classes, percent), "possible-links")
-    nodes = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = sets_of(docs, classes, nodes, words)
-    tested = written(exact(first, sets, percent), "tested-links")
-    links = tested.where("linked").select("a", "b")
-    failed = first.join(tested.where("not linked"), ["a", "b"], "left_semi").select("key").distinct()
-    rest = compare(rows.join(failed, "key", "left_semi"), classes, percent, components(links))
-    more = exact(rest, sets, percent).where("linked").select("a", "b")
-    joined = components(links.union(more))
+    joined = connect(docs, classes, words, percent)
     labels = classes.select("identity", "doc_id", "node").join(joined, "node", "left")
     labels = labels.withColumn("component", F.coalesce("component", "node"))
     least = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
