@@ -22,17 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgrid.llm.texts import written
-from plantgrid.llm.tokens import encoder, tokenizer_file
+from plantgrid.llm.tokens import encoder, forget, tokenizer_file
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary, task int, place bigint"
 PLAN = "length bigint, first_rank bigint, last_rank bigint, first_sequence bigint, each bigint, offset bigint"
 
 
-def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None = None, end_id: int = 1, remember: bool = True) -> DataFrame:
     """The documents' token ids, each closed by ``end_id``, in pieces of at most ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers. ``task`` and ``place`` number the
-    pieces of each length; the result is written, so the numbers hold.
+    pieces of each length; the result is written, so the numbers hold. Workers ``remember`` the words
+    they have met from task to task, unless other steps need their memory.
     """
     path, end = tokenizer_file(tokenizer), end_id.to_bytes(4, "little")
 
@@ -51,6 +52,8 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None =
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64())
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        if not remember:
+            forget()
 
     source = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return written(source.mapInArrow(run, PIECES), "token-pieces")

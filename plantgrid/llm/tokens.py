@@ -89,6 +89,11 @@ class Encoder:
                 yield self.whole(found) if isinstance(found, str) else b"".join([self.words[word] for word in found])
 
 
+def forget() -> None:
+    """Free the encoders of this worker process, which may wait long for its next task."""
+    _encoders.clear()
+
+
 def encoder(path: str) -> Encoder:
     """One encoder per worker process and file, kept between tasks."""
     if path not in _encoders:

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
         for batch in batches:
             scores = np.zeros(batch.num_rows)
             blamed: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for row, count, data, offsets in passes(batch.column("text")):
+            for row, count, data, offsets in passes(pc.struct_field(batch.column("document"), "text")):
                 words = words_in(data, offsets)
                 if not len(words.first):
                     continue
@@ -171,6 +172,6 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
                 [batch.column("document"), pa.array(scores), pa.array(blamed, SENTENCE_TYPE)], ["document", "score", "sentences"]
             )
 
-    rows = docs.select(F.struct("*").alias("document"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.struct("*").alias("document"))
     kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(run, f"document {kind}, score double, sentences {SENTENCES}")
