@@ -42,7 +42,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces with their places in sequences of 4096 tokens."""
-    return placed(token_pieces(docs))
+    return placed(token_pieces(docs, remember=False))
 
 
 STAGES = [
