@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder), works on all documents that the stage before kept, and
 returns a DataFrame; :func:`run` writes it to the cluster's shared folder and reads it again as
 the next stage's documents. All stages but the last return the columns of ``documents``.
+
+Null and empty documents pass every stage and are packed as a closing token alone. Rows that repeat
+both doc_id and text stay together: all are kept, or none.
 """
 
 from __future__ import annotations
