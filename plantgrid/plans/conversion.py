@@ -1,175 +1,63 @@
-"""Converting exports into a readings table that can be resumed, merged into and refreshed.
-
-Tables here are append-only folders of Parquet batches plus commit markers:
-
-* a batch is written completely by one Spark job, and only then is its marker written
-  under ``_commits``; readers read committed batches only, so a stop never exposes
-  part of a batch, and a rerun simply writes new batches for what is still missing;
-* a merge is a committed batch of new rows together with the keys they replace, and
-  the current table is the union of committed batches minus rows whose key a later
-  batch replaced (merge on read, with one aggregated join);
-* nothing is ever rewritten or deleted, so concurrent readers and a stopped writer are
-  both safe. Compacting into a fresh table is a plain rewrite of ``current()``.
+"""Converting exports into stored readings: finished after a stop, merged, and followed by the series.
+
+Converted files, stored readings and series are plain Parquet tables:
+
+* a conversion writes whole export files, a portion of them at a time, each portion as a table of its
+  own. Readers take the portions that Spark finished, and a rerun converts the files missing there;
+* readings and their bucket means are kept with one partition per calendar day, and a merge
+  overwrites only the days for which it brings readings.
 """
 
 from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantgrid.functions import bucket_start
 from plantgrid.operators import resample as resample_ops
-from plantgrid.sources import exports, sinks
+from plantgrid.operators.ordered import DAY_SECONDS
+from plantgrid.session import run_folder
+from plantgrid.sources import exports, sinks, tables
 
+CONVERTED_SCHEMA = (
+    "file_name string, line_no bigint, point string, row_number bigint, date timestamp_ntz, "
+    "value double, status string"
+)
 READINGS_SCHEMA = "point string, row_number bigint, date timestamp_ntz, value double, status string, loaded_at timestamp_ntz"
+SERIES_SCHEMA = "point string, date timestamp_ntz, value double"
 
 
-class BatchTable:
-    """An append-only table of committed batches, keyed for merges by ``keys``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.columns = [f.split(" ")[0] for f in schema.split(", ")]
-        self.types = dict(f.split(" ", 1) for f in schema.split(", "))
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-
-    def _key_schema(self) -> str:
-        return ", ".join(f"{k} {self.types[k]}" for k in self.keys)
-
-    # -- commits
-
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> list[dict]:
-        names = [n for n in sinks.list_names(self.spark, self._commit_dir()) if n.endswith(".json")]
-        out = []
-        for n in names:
-            marker = sinks.read_marker(self.spark, f"{self._commit_dir()}/{n}")
-            if marker is not None:
-                out.append(marker)
-        return sorted(out, key=lambda m: m["seq"])
-
-    def _next_seq(self) -> int:
-        commits = self.commits()
-        return commits[-1]["seq"] + 1 if commits else 0
-
-    def write_batch(self, rows: DataFrame, replaces: DataFrame | None = None, files: DataFrame | None = None) -> dict:
-        """Write a batch (rows, the keys it replaces, the source files it covers), uncommitted."""
-        batch = uuid.uuid4().hex
-        base = f"{self.root}/batches/{batch}"
-        sinks.write_parquet(rows, f"{base}/rows", self.partition_by or None)
-        if replaces is not None:
-            sinks.write_parquet(replaces.select(*self.keys).distinct(), f"{base}/replaces")
-        if files is not None:
-            sinks.write_parquet(files.select("file_name").distinct(), f"{base}/files")
-        return {"batch": batch, "path": base, "replaces": replaces is not None, "files": files is not None}
-
-    def commit(self, written: dict) -> dict:
-        marker = dict(written, seq=self._next_seq())
-        sinks.write_marker(self.spark, f"{self._commit_dir()}/{marker['seq']:08d}-{marker['batch']}.json", marker)
-        return marker
-
-    def append(self, rows: DataFrame, replaces: DataFrame | None = None, files: DataFrame | None = None) -> dict:
-        return self.commit(self.write_batch(rows, replaces, files))
-
-    # -- reading
-
-    def _rows(self, commits) -> DataFrame:
-        parts = []
-        for c in commits:
-            df = self.spark.read.schema(self.schema).parquet(f"{c['path']}/rows")
-            parts.append(df.select(*self.columns).withColumn("_seq", F.lit(c["seq"])))
-        if not parts:
-            return self.spark.createDataFrame([], self.schema).withColumn("_seq", F.lit(0))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def current(self) -> DataFrame:
-        """Rows of committed batches not replaced by a later batch."""
-        commits = self.commits()
-        rows = self._rows(commits)
-        replacing = [c for c in commits if c.get("replaces")]
-        if replacing:
-            keys = None
-            for c in replacing:
-                k = self.spark.read.schema(self._key_schema()).parquet(f"{c['path']}/replaces")
-                k = k.withColumn("_by", F.lit(c["seq"]))
-                keys = k if keys is None else keys.unionByName(k)
-            last = keys.groupBy(*self.keys).agg(F.max("_by").alias("_by"))
-            rows = rows.join(last, self.keys, "left").where(F.col("_by").isNull() | (F.col("_by") <= F.col("_seq")))
-        return rows.select(*self.columns)
-
-    def done_files(self) -> DataFrame:
-        """Source files covered by committed batches."""
-        parts = [
-            self.spark.read.schema("file_name string").parquet(f"{c['path']}/files")
-            for c in self.commits()
-            if c.get("files")
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], "file_name string")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.distinct()
+# ---------------------------------------------------------------- conversion
 
 
-CONVERTED_SCHEMA = (
-    "file_name string, line_no bigint, point string, row_number bigint, date timestamp_ntz, "
-    "value double, status string"
-)
+def converted_readings(spark: SparkSession, target: str) -> DataFrame:
+    """The readings of every export file converted so far, each file whole."""
+    portions = sinks.finished_writes(spark, target)
+    if not portions:
+        return spark.createDataFrame([], CONVERTED_SCHEMA)
+    rows = spark.read.schema(CONVERTED_SCHEMA).option("basePath", target).parquet(*portions)
+    return rows.select(*exports.READINGS_COLUMNS)
 
 
-def convert_resumable(
-    spark: SparkSession,
-    lines: DataFrame,
-    target: str,
-    files_per_batch: int = 1000,
-    max_batches: int | None = None,
-) -> BatchTable:
-    """Convert export files not yet converted into ``target``, committing batches of whole files.
-
-    Finished files are recorded with each batch and skipped by later runs, so a run that
-    stops anywhere is finished by running again; ``max_batches`` bounds the work of one
-    run. Files without ``_`` are never converted.
+def convert_resumable(lines: DataFrame, target: str, portions: int = 4, at_most: int | None = None) -> None:
+    """Convert the export files that ``target`` doesn't hold yet; one conversion at a time.
+
+    The files are written in ``portions``, and a run that stops loses only the one it was writing.
+    Every portion reads the lines once, so more of them cost more reading. ``at_most``
+    ends the run after so many. Files without ``_`` are never converted.
     """
-    table = BatchTable(spark, target, CONVERTED_SCHEMA, ["file_name", "line_no"], ["point"])
-    candidates = lines.where(exports.is_export_file(F.col("file_name"))).select("file_name").distinct()
-    pending = candidates.join(table.done_files(), "file_name", "left_anti")
-    count = pending.count()
-    if count == 0:
-        return table
-    batches = -(-count // files_per_batch)
-    tagged = pending.withColumn("_b", F.pmod(F.xxhash64("file_name"), F.lit(batches)))
-    for i, b in enumerate(range(batches)):
-        if max_batches is not None and i >= max_batches:
-            break
-        files = tagged.where(F.col("_b") == b).select("file_name")
-        rows = exports.convert_lines(lines.join(files, "file_name", "left_semi"))
-        table.append(rows, files=files)
-    return table
+    done = converted_readings(lines.sparkSession, target).select("file_name").distinct()
+    pending = lines.where(exports.is_export_file(F.col("file_name"))).join(done, "file_name", "left_anti")
+    if pending.isEmpty():
+        return
+    for portion in range(portions if at_most is None else min(portions, at_most)):
+        files = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(portions)) == portion)
+        sinks.write_parquet(exports.convert_lines(files), f"{target}/portion={uuid.uuid4().hex}", ["point"])
 
 
-def converted_readings(spark: SparkSession, target: str) -> DataFrame:
-    """The committed conversion output."""
-    return BatchTable(spark, target, CONVERTED_SCHEMA, ["file_name", "line_no"], ["point"]).current()
+# ---------------------------------------------------------------- merging
 
 
 def new_readings(lines: DataFrame, loaded_at: datetime.datetime) -> DataFrame:
@@ -191,54 +79,62 @@ def new_readings(lines: DataFrame, loaded_at: datetime.datetime) -> DataFrame:
     )
 
 
-def readings_table(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, root, READINGS_SCHEMA, ["point", "date"], ["point"])
+def store_by_day(df: DataFrame, store: str) -> None:
+    """Start a table with one partition per calendar day of ``date``."""
+    sinks.replace_partitions(df.withColumn("day", F.to_date("date")), store, "day")
 
 
-def start_readings_table(spark: SparkSession, root: str, readings: DataFrame) -> BatchTable:
-    """A managed readings table whose first batch holds the given readings."""
-    table = readings_table(spark, root)
-    table.append(readings.select(*table.columns))
-    return table
+def stored_readings(spark: SparkSession, store: str) -> DataFrame:
+    return sinks.stored(spark, store, f"{READINGS_SCHEMA}, day date").drop("day")
 
 
-def upsert_readings(table: BatchTable, new_rows: DataFrame) -> DataFrame:
-    """Merge new rows: stored rows with the same (point, date) are replaced, all copies.
+def stored_series(spark: SparkSession, store: str) -> DataFrame:
+    return sinks.stored(spark, store, f"{SERIES_SCHEMA}, day date").where("date IS NOT NULL").drop("day")
 
-    Returns the new rows' keys. Merging the same rows again gives the same table.
-    """
-    table.append(new_rows, replaces=new_rows.select("point", "date"))
-    return new_rows.select("point", "date")
 
+def _written_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` as a written table; one that an earlier call finished is taken as it is."""
+    spark = df.sparkSession
+    if not sinks.finished_writes(spark, folder):
+        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    return spark.read.schema(df.schema).parquet(sinks.finished_writes(spark, folder)[0])
 
-def refresh_resampled(
-    series_table: BatchTable,
-    readings: DataFrame,
-    changed_keys: DataFrame,
-    bounds: DataFrame,
-    step: int = resample_ops.DEFAULT_STEP,
-) -> None:
-    """Recompute only the buckets touched by changed readings and commit them.
 
-    Touched buckets get their new means; a touched bucket left without kept readings
-    disappears (its key is replaced by no row); other buckets stay as they were.
+def merge_readings(store: str, new: DataFrame, work: str) -> list[datetime.date]:
+    """Merge readings, unique by (point, date), into the stored ones; returns the days rewritten.
+
+    Every stored copy with the (point, date) of a new reading gives way to it; all others stay as they
+    are. ``work`` is a folder for this merge alone. The merged days are complete there before any
+    stored day is overwritten, so a merge that stops midway is finished by calling it again
+    with the same folder, and merging the same readings twice changes nothing.
     """
-    touched = changed_keys.select("point", bucket_start("date", step).alias("_bucket")).distinct()
-    affected = (
-        readings.withColumn("_bucket", bucket_start("date", step))
-        .join(touched, ["point", "_bucket"], "left_semi")
-        .drop("_bucket")
-    )
-    recomputed = resample_ops.resample_points(affected, bounds, step)
-    series_table.append(recomputed, replaces=touched.withColumnRenamed("_bucket", "date"))
+    rows = _written_once(new.withColumn("day", F.to_date("date")), f"{work}/new")
+    days = sorted(r.day for r in rows.select("day").distinct().collect())
+    if days:
+        before = sinks.stored(new.sparkSession, store, f"{READINGS_SCHEMA}, day date").where(F.col("day").isin(days))
+        kept = before.join(rows.select("point", "date"), ["point", "date"], "left_anti")
+        sinks.replace_partitions(_written_once(rows.unionByName(kept), f"{work}/merged"), store, "day")
+    return days
 
 
-SERIES_SCHEMA = "point string, date timestamp_ntz, value double"
+def refresh_resampled(
+    series: str, readings: DataFrame, days: list[datetime.date], bounds: DataFrame, step: int = resample_ops.DEFAULT_STEP
+) -> None:
+    """Bring the stored bucket means of the given days in line with the readings.
 
+    Only those days are read and overwritten; a bucket left without kept readings disappears.
+    ``step`` must divide a day, so that no bucket reaches into the next one.
+    """
+    if DAY_SECONDS % step:
+        raise ValueError(f"a step of {step} s doesn't divide a day")
+    if not days:
+        return
+    affected = readings.where(F.to_date("date").isin(days))
+    means = resample_ops.resample_points(affected, bounds, step).withColumn("day", F.to_date("date"))
+    sinks.replace_partitions(sinks.with_every_day(means, days), series, "day")
 
-def series_table(spark: SparkSession, root: str) -> BatchTable:
-    return BatchTable(spark, root, SERIES_SCHEMA, ["point", "date"], ["point"])
 
+# ---------------------------------------------------------------- jobs
 
 
 def _now() -> datetime.datetime:
@@ -248,18 +144,17 @@ def _now() -> datetime.datetime:
 def upsert_readings_from_exports(
     spark: SparkSession, folder: str, loaded_at: datetime.datetime | None = None
 ) -> DataFrame:
-    """Start a managed readings table from the stored readings and merge the exports into it.
+    """Store the readings by day and merge the exports into them.
 
     The export lines are converted, rows without a date dropped, and each (point, date)
     they carry replaces every stored reading with that key; the new rows are stamped
     ``loaded_at`` (the run time by default).
     """
-    from plantgrid.session import run_folder
-    from plantgrid.sources import tables
-
-    table = start_readings_table(spark, f"{run_folder(spark, 'readings-table')}", tables.readings(spark, folder))
-    upsert_readings(table, new_readings(tables.export_lines(spark, folder), loaded_at or _now()))
-    return table.current()
+    run = run_folder(spark, "merged-readings")
+    store_by_day(tables.readings(spark, folder), f"{run}/readings")
+    new = new_readings(tables.export_lines(spark, folder), loaded_at or _now())
+    merge_readings(f"{run}/readings", new, f"{run}/merge")
+    return stored_readings(spark, f"{run}/readings")
 
 
 def incremental_resample_after_upsert(
@@ -268,15 +163,12 @@ def incremental_resample_after_upsert(
     loaded_at: datetime.datetime | None = None,
     step: int = resample_ops.DEFAULT_STEP,
 ) -> DataFrame:
-    """Resampled series kept current through a merge by refreshing only touched buckets."""
-    from plantgrid.session import run_folder
-    from plantgrid.sources import tables
-
-    run = run_folder(spark, "incremental-resample")
-    readings = start_readings_table(spark, f"{run}/readings", tables.readings(spark, folder))
-    bounds = tables.bounds(spark, folder)
-    series = series_table(spark, f"{run}/series")
-    series.append(resample_ops.resample_points(readings.current(), bounds, step))
-    changed = upsert_readings(readings, new_readings(tables.export_lines(spark, folder), loaded_at or _now()))
-    refresh_resampled(series, readings.current(), changed, bounds, step)
-    return series.current()
+    """Bucket means kept current through a merge by refreshing only the days it touches."""
+    run, bounds = run_folder(spark, "incremental-resample"), tables.bounds(spark, folder)
+    readings, series = f"{run}/readings", f"{run}/series"
+    store_by_day(tables.readings(spark, folder), readings)
+    store_by_day(resample_ops.resample_points(stored_readings(spark, readings), bounds, step), series)
+    new = new_readings(tables.export_lines(spark, folder), loaded_at or _now())
+    days = merge_readings(readings, new, f"{run}/merge")
+    refresh_resampled(series, stored_readings(spark, readings), days, bounds, step)
+    return stored_series(spark, series)

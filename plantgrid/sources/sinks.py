@@ -7,6 +7,7 @@ exists, so a stop in the middle of a write never exposes a partial table.
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 from collections.abc import Sequence
@@ -105,6 +106,31 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.schema(schema).parquet(path).select([f"`{c}`" for c in schema.fieldNames()])
 
 
+def replace_partitions(df: DataFrame, path: str, *partitions: str) -> None:
+    """Overwrite exactly the partitions that ``df`` has rows for."""
+    rows = df.hint("rebalance", *partitions)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of a store; empty before its first write."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def with_every_day(df: DataFrame, days: list[datetime.date]) -> DataFrame:
+    """``df`` with an empty row for each day, so that a day left without rows is overwritten too."""
+    empty = df.sparkSession.createDataFrame([(day,) for day in days], "day date")
+    return df.unionByName(empty, allowMissingColumns=True)
+
+
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The tables inside a folder that were written to the end; Spark adds ``_SUCCESS`` last."""
+    paths = [f"{folder}/{name}" for name in list_names(spark, folder)]
+    return [path for path in paths if path_exists(spark, f"{path}/_SUCCESS")]
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, values: Sequence[str | None]) -> DataFrame:
     """The rows with the given values of a partition column; only their folders are read."""
     folder = f"in_{column}"
