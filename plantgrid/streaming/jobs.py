@@ -6,8 +6,9 @@ been consumed (``availableNow``), and a checkpoint keeps its progress and state,
 restart on the same checkpoint neither skips nor repeats a file. Run them with
 ``trigger(processingTime=...)`` instead to keep them running.
 
-Aggregations keep their state in Spark's state store and emit changed keys in update
-mode into a VersionedSink; append-only outputs use Spark's exactly-once file sink.
+Aggregations keep their state in Spark's state store and append the keys that changed to a
+table, whose current rows :func:`plantgrid.streaming.sinks.latest` gives (each job's schema and keys
+stand beside it); append-only outputs use Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -18,15 +19,30 @@ from pyspark.sql import functions as F
 from plantgrid.functions import bucket_start, epoch_micros, nan_to_null
 from plantgrid.operators import bounds as bounds_ops
 from plantgrid.operators import resample as resample_ops
-from plantgrid.operators.stats import equal_value_runs
+from plantgrid.operators.stats import equal_value_runs, per_date_means
 from plantgrid.sources import exports, sinks
-from plantgrid.streaming.sinks import VersionedSink
+from plantgrid.streaming.sinks import append_batch, latest, read_batches
 
 READINGS_SCHEMA = (
     "point string, row_number bigint, date timestamp_ntz, value double, status string, loaded_at timestamp_ntz"
 )
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
+SERIES = {"schema": "point string, date timestamp_ntz, value double", "keys": ["point", "date"]}
+STATISTICS = {
+    "schema": "point string, rows bigint, values bigint, max_value double, min_value double, avg_value double, "
+    "last_loaded_at timestamp_ntz",
+    "keys": ["point"],
+}
+FIRST_DELIVERIES = {
+    "schema": "point string, date timestamp_ntz, value double, row_number bigint, status string, loaded_at timestamp_ntz",
+    "keys": ["point", "date", "value"],
+}
+LATE_ROWS = {
+    "schema": "point string, load_day date, late_rows bigint, max_delay_hours double, oldest_date timestamp_ntz",
+    "keys": ["point", "load_day"],
+}
+
 
 def readings_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Readings files of a landing folder as a stream, oldest file first."""
@@ -38,7 +54,7 @@ def readings_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def export_lines_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Export-line files of a landing folder as a stream; each file holds whole export files."""
+    """Export-line files of a landing folder as a stream."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -52,8 +68,9 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def _versioned(df: DataFrame, sink: VersionedSink, checkpoint: str):
-    return _run(df.writeStream.outputMode("update").foreachBatch(lambda b, i: sink.write(b, i)), checkpoint)
+def _revised(df: DataFrame, target: str, checkpoint: str):
+    writer = df.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: append_batch(rows, target, batch_id))
+    return _run(writer, checkpoint)
 
 
 # ---------------------------------------------------------------- conversion
@@ -69,16 +86,16 @@ def convert_exports(lines: DataFrame, target: str, checkpoint: str):
 # ---------------------------------------------------------------- series and statistics
 
 
-def resample(readings: DataFrame, bounds: DataFrame, sink: VersionedSink, checkpoint: str,
+def resample(readings: DataFrame, bounds: DataFrame, target: str, checkpoint: str,
              step: int = resample_ops.DEFAULT_STEP):
     """Bucket means per point, revised whenever readings (however late) land in a bucket."""
     kept = resample_ops.in_period(readings.select("point", "date", "value"))
     bounded = bounds_ops.apply_bounds(kept, bounds)
     agg = bounded.groupBy("point", bucket_start("date", step).alias("date")).agg(F.avg("value").alias("value"))
-    return _versioned(agg, sink, checkpoint)
+    return _revised(agg, target, checkpoint)
 
 
-def point_statistics(readings: DataFrame, sink: VersionedSink, checkpoint: str):
+def point_statistics(readings: DataFrame, target: str, checkpoint: str):
     """Running per-point counts, extremes, mean and latest load time."""
     v = nan_to_null("value")
     agg = readings.select("point", v.alias("value"), "loaded_at").groupBy("point").agg(
@@ -89,10 +106,10 @@ def point_statistics(readings: DataFrame, sink: VersionedSink, checkpoint: str):
         F.avg("value").alias("avg_value"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return _versioned(agg, sink, checkpoint)
+    return _revised(agg, target, checkpoint)
 
 
-def dedupe(readings: DataFrame, sink: VersionedSink, checkpoint: str):
+def dedupe(readings: DataFrame, target: str, checkpoint: str):
     """One row per distinct (point, date, value): the earliest delivery of that reading.
 
     Among copies delivered at that earliest time, the greatest status, then row number.
@@ -104,10 +121,10 @@ def dedupe(readings: DataFrame, sink: VersionedSink, checkpoint: str):
         F.max_by(F.struct("row_number", "status", "loaded_at"), rank).alias("r")
     )
     out = agg.select("point", "date", "value", "r.row_number", "r.status", "r.loaded_at")
-    return _versioned(out, sink, checkpoint)
+    return _revised(out, target, checkpoint)
 
 
-def late_arrivals(readings: DataFrame, sink: VersionedSink, checkpoint: str, hours: float = 24.0):
+def late_arrivals(readings: DataFrame, target: str, checkpoint: str, hours: float = 24.0):
     """Per point and load day: readings delivered more than ``hours`` after they were recorded."""
     delay = (epoch_micros("loaded_at") - epoch_micros("date")) / F.lit(3_600_000_000.0)
     late = readings.select("point", "date", "loaded_at", delay.alias("delay")).where(F.col("delay") > hours)
@@ -116,7 +133,7 @@ def late_arrivals(readings: DataFrame, sink: VersionedSink, checkpoint: str, hou
         F.max("delay").alias("max_delay_hours"),
         F.min("date").alias("oldest_date"),
     )
-    return _versioned(agg, sink, checkpoint)
+    return _revised(agg, target, checkpoint)
 
 
 # ---------------------------------------------------------------- alerts
@@ -140,51 +157,34 @@ def out_of_bounds_alerts(readings: DataFrame, bounds: DataFrame, target: str, ch
     return _run(writer, checkpoint)
 
 
-PARTIALS_SCHEMA = "point string, date timestamp_ntz, s double, n bigint, least double, most double"
 ALERTS_SCHEMA = "point string, run_start timestamp_ntz, run_end timestamp_ntz, length bigint, value double"
 
 
-class StuckSensorAlerts:
-    """Stuck-run alerts kept in force as readings arrive, late ones included.
+def stuck_sensor_alerts(readings: DataFrame, values: str, alerts: str, checkpoint: str, min_length: int = 30):
+    """Keep the alerts of stuck sensors in force as readings arrive, late ones included.
 
-    Each micro-batch adds per-date partial sums to a history, then recomputes the runs of
-    the points it touched from their whole reduced history and commits those points'
-    alert sets; a point's alerts in force are those of the latest batch touching it.
+    The table ``values`` follows each point's value per date. A micro-batch finds the runs of the points
+    it touched anew from there and appends them to ``alerts``, with one row that has only the point
+    for each of them, so that alerts no longer true end: see :func:`alerts_in_force`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, min_length: int = 30):
-        self.spark = spark
-        self.partials = VersionedSink(spark, f"{root}/partials")
-        self.alerts = VersionedSink(spark, f"{root}/alerts")
-        self.touched = VersionedSink(spark, f"{root}/touched")
-        self.min_length = min_length
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        v = nan_to_null("value")
-        part = (
-            batch.select("point", "date", v.alias("value"))
-            .where(F.col("value").isNotNull())
-            .groupBy("point", "date")
-            .agg(
-                F.sum("value").alias("s"),
-                F.count("value").alias("n"),
-                F.min("value").alias("least"),
-                F.max("value").alias("most"),
-            )
-        )
-        self.partials.write(part, batch_id)
-        points = batch.select("point").distinct()
-        history = self.partials.read_all(PARTIALS_SCHEMA).join(points, "point", "left_semi")
-        least, most = F.min("least"), F.max("most")
-        value = F.when(least == most, least).otherwise(F.sum("s") / F.sum("n"))
-        reduced = history.groupBy("point", "date").agg(value.alias("value"))
-        self.alerts.write(equal_value_runs(reduced, self.min_length), batch_id)
-        self.touched.write(points, batch_id)
-
-    def run(self, readings: DataFrame, checkpoint: str):
-        return _run(readings.writeStream.foreachBatch(self.process), checkpoint)
-
-    def in_force(self) -> DataFrame:
-        last = self.touched.read_all("point string").groupBy("point").agg(F.max("_batch").alias("_batch"))
-        alerts = self.alerts.read_all(ALERTS_SCHEMA)
-        return alerts.join(last, ["point", "_batch"], "left_semi").drop("_batch")
+    def revise(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        append_batch(changed, values, batch_id)
+        written = read_batches(spark, values, SERIES["schema"]).where(F.col("batch") == batch_id)
+        points = written.select("point").distinct()
+        history = latest(spark, values, **SERIES).alias("history")
+        same_point = F.col("history.point").eqNullSafe(F.col("touched.point"))
+        runs = equal_value_runs(history.join(points.alias("touched"), same_point, "left_semi"), min_length)
+        append_batch(runs.unionByName(points, allowMissingColumns=True), alerts, batch_id)
+
+    return _run(per_date_means(readings).writeStream.outputMode("update").foreachBatch(revise), checkpoint)
+
+
+def alerts_in_force(spark: SparkSession, alerts: str) -> DataFrame:
+    """Each point's alerts from the latest micro-batch that touched it."""
+    rows = read_batches(spark, alerts, ALERTS_SCHEMA)
+    alert = F.struct("run_start", "run_end", "length", "value")
+    per_batch = rows.groupBy("point", "batch").agg(F.collect_set(F.when(F.col("run_start").isNotNull(), alert)).alias("alerts"))
+    last = per_batch.groupBy("point").agg(F.max_by("alerts", "batch").alias("alerts"))
+    return last.select("point", F.inline("alerts"))

@@ -1,16 +1,13 @@
-"""A sink for micro-batch results that are revised over time.
-
-Update-mode aggregations emit, per micro-batch, the keys whose values changed. Each
-micro-batch is written as its own Parquet folder and then committed with a marker that
-carries the batch id; readers take, for every key, the row of the latest committed
-batch. A micro-batch replayed after a restart is written again under a new folder,
-and only one attempt per batch id is read, so the result is exactly-once. Nothing is
-overwritten or deleted.
+"""Results of micro-batches that later ones revise.
+
+An update-mode aggregation emits, per micro-batch, the keys whose values changed. They are appended to
+one Parquet table with a partition per micro-batch, and readers take every key's row of the latest
+one. A micro-batch repeated after a restart appends equal rows again, which changes
+no result, so nothing has to be removed first.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,42 +16,19 @@ from pyspark.sql import functions as F
 from plantgrid.sources import sinks
 
 
-class VersionedSink:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
-        path = f"{self.root}/batches/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        sinks.write_marker(self.spark, f"{self.root}/_commits/{name}.json", {"batch_id": batch_id, "path": path})
-
-    def committed(self) -> list[dict]:
-        names = sorted(n for n in sinks.list_names(self.spark, f"{self.root}/_commits") if n.endswith(".json"))
-        first: dict[int, dict] = {}
-        for n in names:
-            m = sinks.read_marker(self.spark, f"{self.root}/_commits/{n}")
-            if m is not None and m["batch_id"] not in first:
-                first[m["batch_id"]] = m
-        return [first[b] for b in sorted(first)]
-
-    def read_all(self, schema: str) -> DataFrame:
-        """Every committed micro-batch's rows, with ``_batch`` holding the batch id."""
-        parts = [
-            self.spark.read.schema(schema).parquet(m["path"]).withColumn("_batch", F.lit(m["batch_id"]))
-            for m in self.committed()
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(0).cast("long"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def latest(self, schema: str, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row of the latest committed micro-batch."""
-        rows = self.read_all(schema)
-        cols = [c for c in rows.columns if c not in (*keys, "_batch")]
-        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
-        return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Append a micro-batch's rows to the table."""
+    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(table)
+
+
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All rows appended so far, with the number of their micro-batch in ``batch``."""
+    return sinks.stored(spark, table, f"{schema}, batch bigint")
+
+
+def latest(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest micro-batch that had one."""
+    rows = read_batches(spark, table, schema)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+    return newest.select(*keys, *[f"newest.{c}" for c in values])

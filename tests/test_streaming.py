@@ -15,7 +15,7 @@ from plantgrid.operators import resample as resample_ops
 from plantgrid.operators import stats as stats_ops
 from plantgrid.sources import exports
 from plantgrid.streaming import jobs as stream_jobs
-from plantgrid.streaming.sinks import VersionedSink
+from plantgrid.streaming.sinks import append_batch, latest
 from tests.compare import assert_same_rows
 
 T0 = dt.datetime(2018, 3, 1)
@@ -52,52 +52,49 @@ def _bounds(spark):
 
 
 def test_stream_resample_matches_batch(spark, scratch):
-    sink = VersionedSink(spark, f"{scratch}/series")
-    stream_jobs.resample(_land(spark, scratch), _bounds(spark), sink, f"{scratch}/ck")
-    got = sink.latest("point string, date timestamp_ntz, value double", ["point", "date"])
+    stream_jobs.resample(_land(spark, scratch), _bounds(spark), f"{scratch}/series", f"{scratch}/ck")
+    got = latest(spark, f"{scratch}/series", **stream_jobs.SERIES)
     expected = resample_ops.resample_points(_all(spark), _bounds(spark)).toPandas()
     assert_same_rows(got, expected, ["point", "date"], 1e-12)
 
 
+def test_repeated_and_revised_batches(spark, scratch):
+    table, schema = f"{scratch}/table", "key string, value double"
+    assert latest(spark, table, schema, ["key"]).count() == 0
+    for batch_id, rows in [(0, [("a", 1.0), (None, 2.0)]), (1, [("a", 3.0)]), (1, [("a", 3.0)]), (2, [("b", None)])]:
+        append_batch(spark.createDataFrame(rows, schema), table, batch_id)
+    got = {r.key: r.value for r in latest(spark, table, schema, ["key"]).collect()}
+    assert got == {"a": 3.0, None: 2.0, "b": None}
+
+
 def test_stream_statistics_alerts_and_late_rows(spark, scratch):
     stream = _land(spark, scratch)
-    stats = VersionedSink(spark, f"{scratch}/stats")
-    stream_jobs.point_statistics(stream, stats, f"{scratch}/ck1")
-    got = {r.point: r for r in stats.latest(
-        "point string, rows bigint, values bigint, max_value double, min_value double, avg_value double, "
-        "last_loaded_at timestamp_ntz", ["point"]).collect()}
+    stream_jobs.point_statistics(stream, f"{scratch}/stats", f"{scratch}/ck1")
+    got = {r.point: r for r in latest(spark, f"{scratch}/stats", **stream_jobs.STATISTICS).collect()}
     batch = {r.point: r for r in stats_ops.describe_points(_all(spark), None).collect()}
-    assert got["q"].rows == 24 and got["q"].values == 22
+    assert got["q"].rows == 24 and got["q"]["values"] == 22
     assert got["q"].max_value == batch["q"].max_value == 500.0
 
     stream_jobs.out_of_bounds_alerts(stream, _bounds(spark), f"{scratch}/alerts", f"{scratch}/ck2")
     alerts = sorted((r.point, r.value, r.side) for r in spark.read.parquet(f"{scratch}/alerts").collect())
     assert alerts == [("p", 6.0, "above"), ("q", 500.0, "above")]
 
-    late = VersionedSink(spark, f"{scratch}/late")
-    stream_jobs.late_arrivals(stream, late, f"{scratch}/ck3")
-    rows = late.latest("point string, load_day date, late_rows bigint, max_delay_hours double, oldest_date timestamp_ntz",
-                       ["point", "load_day"]).collect()
+    stream_jobs.late_arrivals(stream, f"{scratch}/late", f"{scratch}/ck3")
+    rows = latest(spark, f"{scratch}/late", **stream_jobs.LATE_ROWS).collect()
     assert sorted((r.point, r.late_rows) for r in rows) == [("p", 1), ("p", 2), ("q", 1), ("q", 3)]
 
 
 def test_stream_dedupe_keeps_first_delivery(spark, scratch):
-    sink = VersionedSink(spark, f"{scratch}/dedupe")
-    stream_jobs.dedupe(_land(spark, scratch), sink, f"{scratch}/ck")
-    got = sink.latest(
-        "point string, date timestamp_ntz, value double, row_number bigint, status string, loaded_at timestamp_ntz",
-        ["point", "date", "value"],
-    )
-    rows = {(r.point, r.date, r.value): r for r in got.collect()}
+    stream_jobs.dedupe(_land(spark, scratch), f"{scratch}/dedupe", f"{scratch}/ck")
+    rows = {(r.point, r.date, r.value): r for r in latest(spark, f"{scratch}/dedupe", **stream_jobs.FIRST_DELIVERIES).collect()}
     repeat = rows[("p", _at(350), 5.0)]
     assert repeat.loaded_at == _at(3600) and repeat.row_number == 35
     assert len(rows) == _all(spark).select("point", "date", "value").distinct().count()
 
 
 def test_stream_stuck_alerts_are_revised(spark, scratch):
-    alerts = stream_jobs.StuckSensorAlerts(spark, f"{scratch}/state", min_length=10)
-    alerts.run(_land(spark, scratch), f"{scratch}/ck")
-    got = alerts.in_force()
+    stream_jobs.stuck_sensor_alerts(_land(spark, scratch), f"{scratch}/values", f"{scratch}/alerts", f"{scratch}/ck", min_length=10)
+    got = stream_jobs.alerts_in_force(spark, f"{scratch}/alerts")
     expected = stats_ops.stuck_runs(_all(spark), 10).toPandas()
     assert_same_rows(got, expected, ["point", "run_start"], 1e-12)
     # The late reading of 6.0 split p's run of forty equal values in two.
