@@ -963,3 +963,46 @@ SELECT DISTINCT c.measure AS feature, coalesce(samples, 0) AS samples, coalesce(
 FROM lab_catalog c LEFT JOIN counted ON feature = measure
 """
 )
+
+FEED_LINE_BACKTEST_SQL = (
+    _features(NATIVE_STEP, "continuous_readings")
+    + f""",
+wide AS (
+    SELECT date, max(value) FILTER (WHERE feature = 'unit_load') AS x,
+           {" + ".join(f"max(value) FILTER (WHERE feature = 'feeder_{m}_rate')" for m in _MILLS)} AS y
+    FROM fused GROUP BY date
+),
+times AS (SELECT date::DATE AS day, x, y FROM wide WHERE x IS NOT NULL AND y IS NOT NULL),
+days AS (SELECT DISTINCT day FROM times),
+lines AS (
+    SELECT d.day, count(t.x) AS fitted_rows,
+           CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+           CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+    FROM days d LEFT JOIN times t ON t.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY d.day
+)
+SELECT day, any_value(fitted_rows) AS fitted_rows, count(*) AS rows, any_value(slope) AS slope,
+       any_value(intercept) AS intercept, avg(y - slope * x - intercept) AS bias,
+       sqrt(avg((y - slope * x - intercept) ** 2)) AS rmse
+FROM times JOIN lines USING (day) GROUP BY day
+"""
+)
+
+DELIVERY_DRIFT_SQL = f"""
+WITH valued AS (
+    SELECT point, date_trunc('month', loaded_at)::DATE AS delivery, {_NAN} AS v
+    FROM sensor_readings WHERE loaded_at IS NOT NULL AND ({_NAN}) IS NOT NULL
+),
+deliveries AS (SELECT point, delivery, count(*) AS n, quantile_disc(v, 0.5) AS median FROM valued GROUP BY ALL),
+pairs AS (
+    SELECT *, lag(delivery) OVER w AS previous, lag(n) OVER w AS previous_n, lag(median) OVER w AS previous_median
+    FROM deliveries WINDOW w AS (PARTITION BY point ORDER BY delivery)
+),
+shares AS (
+    SELECT p.*, sum((r.delivery = p.delivery)::INT) OVER w / p.n
+              - sum((r.delivery = p.previous)::INT) OVER w / p.previous_n AS gap
+    FROM pairs p JOIN valued r ON r.point IS NOT DISTINCT FROM p.point AND r.delivery IN (p.delivery, p.previous)
+    WHERE p.previous IS NOT NULL WINDOW w AS (PARTITION BY p.point, p.delivery ORDER BY r.v)
+)
+SELECT point, delivery, previous, n AS rows, previous_n AS previous_rows, median, previous_median, max(abs(gap)) AS distance
+FROM shares GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ from plantgrid.operators import catalog as catalog_ops
 from plantgrid.operators import quality
 from plantgrid.operators.coal import daily_coal
 from plantgrid.operators.derive import FEEDS, LOAD
+from plantgrid.operators.drift import backtest_feed_line, delivery_drift
 from plantgrid.operators.fuse import fuse_features
 from plantgrid.operators.output import LOAD_GATE
 from plantgrid.operators.resample import DEFAULT_STEP, apply_range_rules, resample_points
@@ -31,12 +32,18 @@ def chosen_series(spark: SparkSession, folder: str, readings: str, points: list[
     return apply_range_rules(resample_points(rows, tables.bounds(spark, folder), step), tables.range_rules(spark, folder))
 
 
-def daily_coal_report(spark: SparkSession, folder: str, step: int = DEFAULT_STEP) -> DataFrame:
-    """Per day: energy generated, coal burnt, and the heat used per kilowatt-hour."""
+def load_and_feeds(spark: SparkSession, folder: str, step: int) -> DataFrame:
+    """The fused series of unit load and the coal feeders."""
     used = [LOAD, *FEEDS]
     cat = tables.catalog(spark, folder)
     series = chosen_series(spark, folder, tables.CONTINUOUS, members_of(cat, used), step)
-    fused = fuse_features(series, cat.where(F.col("chn").isin(used)), step)
+    return fuse_features(series, cat.where(F.col("chn").isin(used)), step)
+
+
+def daily_coal_report(spark: SparkSession, folder: str, step: int = DEFAULT_STEP) -> DataFrame:
+    """Per day: energy generated, coal burnt, and the heat used per kilowatt-hour."""
+    cat = tables.catalog(spark, folder)
+    fused = load_and_feeds(spark, folder, step)
     samples = lab.lab_feature_series(tables.lab_results(spark, folder), cat).where("feature = 'net_calorific'")
     return daily_coal(fused, samples.select("date", "value"), step)
 
@@ -67,3 +74,13 @@ def lab_alignment_report(spark: SparkSession, folder: str, step: int = DEFAULT_S
     samples = lab.lab_feature_series(tables.lab_results(spark, folder), cat)
     names = lab.lab_catalog(cat).select(F.col("measure").alias("feature")).distinct()
     return quality.samples_on_anchor(samples, names, chosen_series(spark, folder, tables.READINGS, anchor, step), step)
+
+
+def backtest_extra_coal_model(spark: SparkSession, folder: str, days: int = 7, step: int = DEFAULT_STEP) -> DataFrame:
+    """Per day, how well the line behind extra_coal holds when it is fitted to the days before."""
+    return backtest_feed_line(load_and_feeds(spark, folder, step), days)
+
+
+def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Points whose values shifted from one month's delivery to the next."""
+    return delivery_drift(tables.readings(spark, folder))

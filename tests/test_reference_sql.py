@@ -52,6 +52,8 @@ CASES = [
     (reports.redundant_sensor_drift, ref.SENSOR_DRIFT_SQL, ["feature_id", "point", "day"], 1e-9),
     (reports.filled_gap_report, ref.FILLED_GAPS_SQL, ["point", "gap_start"], 1e-9),
     (reports.lab_alignment_report, ref.LAB_ALIGNMENT_SQL, ["feature"], 1e-9),
+    (reports.backtest_extra_coal_model, ref.FEED_LINE_BACKTEST_SQL, ["day"], 1e-6),
+    (reports.delivery_drift_report, ref.DELIVERY_DRIFT_SQL, ["point", "delivery"], 1e-9),
 ]
 
 
