@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantgrid.operators.catalog import sensor_members
-from plantgrid.operators.resample import DEFAULT_STEP, regular_grid
+from plantgrid.operators.resample import DEFAULT_STEP, apply_range_rules, regular_grid
 
 
 def combine(members_col, count, total, low, high, middle):
@@ -59,3 +59,23 @@ def fuse_features(series: DataFrame, catalog: DataFrame, step: int = DEFAULT_STE
     tagged = series.join(members, "point").select("feature", "members", "point", "date", "value")
     grid = regular_grid(tagged, step, keys=["feature", "members", "point"], spread=["feature"])
     return fuse_grid(grid).drop("_day")
+
+
+def latest_features(series: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each sensor feature's newest value, fused from its members' latest ones, however old those are.
+
+    newest_at and oldest_at say how old: the latest and the earliest of the members' buckets. scaled puts the
+    value on the catalog's range, as model input; it isn't clipped, and is NULL without a proper range.
+    """
+    known = apply_range_rules(series.where("date IS NOT NULL AND value IS NOT NULL"), rules)
+    last = known.groupBy("point").agg(F.max("date").alias("at"), F.max_by("value", "date").alias("v"))
+    fused = last.join(sensor_members(catalog), "point").groupBy("feature_id", "feature", "members").agg(
+        combine(F.col("members"), F.count("v"), F.sum("v"), F.min("v"), F.max("v"), F.median("v")).alias("value"),
+        F.max("at").alias("newest_at"),
+        F.min("at").alias("oldest_at"),
+    )
+    ranges = catalog.select(F.col("id").alias("feature_id"), F.col("chn").alias("feature"), "min", "max").distinct()
+    scaled = F.when(F.col("max") > F.col("min"), (F.col("value") - F.col("min")) / (F.col("max") - F.col("min")))
+    return fused.join(ranges, ["feature_id", "feature"]).select(
+        "feature_id", "feature", "value", scaled.alias("scaled"), "newest_at", "oldest_at"
+    )

@@ -87,10 +87,13 @@ def convert_exports(lines: DataFrame, target: str, checkpoint: str):
 
 
 def resample(readings: DataFrame, bounds: DataFrame, target: str, checkpoint: str,
-             step: int = resample_ops.DEFAULT_STEP):
-    """Bucket means per point, revised whenever readings (however late) land in a bucket."""
-    kept = resample_ops.in_period(readings.select("point", "date", "value"))
-    bounded = bounds_ops.apply_bounds(kept, bounds)
+             step: int = resample_ops.DEFAULT_STEP, whole_history: bool = False):
+    """Bucket means per point, revised whenever readings (however late) land in a bucket.
+
+    Only the operating period counts, unless ``whole_history`` is set, as live data needs.
+    """
+    kept = readings.select("point", "date", "value")
+    bounded = bounds_ops.apply_bounds(kept if whole_history else resample_ops.in_period(kept), bounds)
     agg = bounded.groupBy("point", bucket_start("date", step).alias("date")).agg(F.avg("value").alias("value"))
     return _revised(agg, target, checkpoint)
 

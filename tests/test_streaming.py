@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from plantgrid.operators import bounds as bounds_ops
+from plantgrid.operators import fuse as fuse_ops
 from plantgrid.operators import resample as resample_ops
 from plantgrid.operators import stats as stats_ops
 from plantgrid.sources import exports
@@ -118,3 +119,17 @@ def test_stream_conversion_restarts_without_repeats(spark, scratch):
 def test_out_of_bounds_batch_and_stream_agree(spark):
     counts = {r.point: r for r in bounds_ops.out_of_bounds_counts(_all(spark), _bounds(spark)).collect()}
     assert (counts["q"].above, counts["q"].missing, counts["p"].above) == (1, 2, 1)
+
+
+def test_latest_features_follow_the_stream(spark, scratch):
+    stream_jobs.resample(_land(spark, scratch), _bounds(spark), f"{scratch}/series", f"{scratch}/ck", whole_history=True)
+    series = latest(spark, f"{scratch}/series", **stream_jobs.SERIES)
+    rules = spark.createDataFrame([("q", None, 1.5)], "name string, min double, max double")
+    rows = [(1, "both", "p q", 0.0, 10.0), (2, "alone", "q", 3.0, 3.0), (3, "silent", "z", 0.0, 1.0)]
+    catalog = spark.createDataFrame(rows, "id int, chn string, kks string, min double, max double")
+    got = {r.feature: r for r in fuse_ops.latest_features(series, rules, catalog).collect()}
+    # q's last bucket, from 120 s on, holds 0 and 1
+    assert set(got) == {"both", "alone"}
+    assert (got["alone"].value, got["alone"].scaled, got["alone"].newest_at) == (0.5, None, _at(120))
+    assert (got["both"].value, got["both"].scaled) == (2.75, 0.275)
+    assert (got["both"].newest_at, got["both"].oldest_at) == (_at(380), _at(120))
