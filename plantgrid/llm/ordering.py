@@ -7,7 +7,9 @@ partitions then write shards of equal stride, so sequence ``slot`` lies at a kno
 shard, and a reader that stopped goes on where it was.
 
 Null and empty texts are the closing token alone. The last sequence of each task is filled up
-with ``end_id``. Repeated rows are written each. Columns other than text are ignored.
+with ``end_id``. Repeated rows are written each. Columns other than text are ignored. A tokenizer
+with ids above 65,535 stops the run. The order holds for the written sequences; sequences written anew
+from another split of the documents are other ones, so keep them to repeat an order.
 """
 
 from __future__ import annotations
@@ -58,6 +60,8 @@ def token_sequences(docs: DataFrame, length: int, tokenizer: str | None = None,
                 ["task", "place", "ids"],
             )
 
+        if len(encoder(path).ends_unit) > 1 << 16:
+            raise ValueError(f"{path} has token ids that don't fit into the 16 bits of a stored id")
         for batch in batches:
             parts = [rest]
             for ids in encoder(path).encode(batch.column("text").to_pylist()):

@@ -3,7 +3,8 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from tokenizers import Tokenizer
+import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from plantgrid.llm.ordering import permuted, read_from, token_sequences, training_order
 from plantgrid.llm.tokens import tokenizer_file
@@ -35,3 +36,17 @@ def test_shards_hold_every_token_once_and_can_be_resumed(docs_of):
         slot: ids for slot, ids in found.items() if slot >= 11
     }
     assert training_order(token_sequences(docs_of(rows).limit(0), 16), 16).count() == 0
+
+
+def test_tokenizer_beyond_sixteen_bits_stops_the_run(docs_of, tmp_path):
+    def sequences(largest):
+        # texts with "<|" go to the tokenizer whole, so a made-up word list will do
+        words = Tokenizer(models.WordLevel({"[UNK]": 0, "word": largest}, unk_token="[UNK]"))
+        words.pre_tokenizer = pre_tokenizers.Whitespace()
+        words.save(str(tmp_path / f"{largest}.json"))
+        return token_sequences(docs_of([(1, "<| word")]), 4, str(tmp_path / f"{largest}.json"))
+
+    (only,) = sequences(65_535).collect()
+    assert np.frombuffer(only.ids, "<u2").tolist() == [0, 65_535, 1, 1]
+    with pytest.raises(Exception, match="16 bits"):
+        sequences(65_536)
