@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from plantgrid.functions import point_from_file_name, round_half_even
+from plantgrid.functions import bucket_start, epoch_seconds, point_from_file_name, round_half_even
 from plantgrid.operators import bounds as bounds_ops
 from plantgrid.operators import catalog as catalog_ops
 from plantgrid.operators import resample as resample_ops
@@ -29,6 +29,24 @@ def _at(seconds):
     return T0 + dt.timedelta(seconds=seconds)
 
 
+def test_buckets_of_any_time(spark):
+    times = ["2018-01-01 00:00:39.999999", "1969-12-31 23:59:59.5", "1970-01-01 00:00:00", "0001-01-01 00:00:21", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string").withColumn("t", F.col("t").cast("timestamp_ntz"))
+    rows = df.select("i", epoch_seconds("t").alias("s"), bucket_start("t", 20).cast("string").alias("b")).orderBy("i").collect()
+    assert [r.s for r in rows] == [1514764839, -1, 0, -62135596779, None]
+    assert [r.b for r in rows] == ["2018-01-01 00:00:20", "1969-12-31 23:59:40", "1970-01-01 00:00:00", "0001-01-01 00:00:20", None]
+
+
+def test_excluding_periods_reads_a_bucket_once(spark):
+    periods = [("2018-01-01 12:00:00", "2018-01-03"), ("2018-01-05 06:00:00", "2018-01-05 07:00:00")]
+    hours = spark.range(24 * 6).select(F.lit("p").alias("point"), (F.lit(T0) + F.expr("make_dt_interval(0, int(id))")).cast("timestamp_ntz").alias("date"))
+    kept = resample_ops.exclude_periods(hours, periods, ["2018-01-04"])
+    assert kept.count() == 24 * 6 - 36 - 1 - 24
+    series = resample_ops.resample_points(hours.withColumn("value", F.lit(1.0)), spark.createDataFrame([], BOUNDS))
+    plan = resample_ops.exclude_periods(series)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("timestampadd") <= 2  # for the bucket and for the filter
+
+
 def test_point_from_file_name(spark):
     df = spark.createDataFrame(
         [("A-B_C_20190101000000-20190102000000.csv", 1, "x"), ("notes.csv", 1, "y")],
