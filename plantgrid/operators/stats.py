@@ -237,20 +237,43 @@ def stuck_runs(readings: DataFrame, min_length: int = 30) -> DataFrame:
 
 def equal_value_runs(reduced: DataFrame, min_length: int = 30) -> DataFrame:
     """Maximal runs of equal consecutive values in (point, date, value) rows, unique per date."""
-    from plantgrid.operators.ordered import running_sum
+    return joined_runs(daily_runs(reduced, min_length), min_length)
 
-    prev = with_previous(reduced, ["point"], "date", ["value"])
-    starts = prev.withColumn(
-        "_start",
-        (F.col("prev_value").isNull() | (F.col("value") != F.col("prev_value"))).cast("long"),
+
+def daily_runs(reduced: DataFrame, min_length: int = 30) -> DataFrame:
+    """The runs inside each day of a point that matter for its whole series.
+
+    These are the day's first and last run, which may go on in other days, and all of at least ``min_length``
+    dates. ``opens`` marks the first one.
+    """
+    day = ["point", "day"]
+    in_day = Window.partitionBy(*day).orderBy("date")
+    before = F.lag("value").over(in_day)
+    starts = reduced.withColumn("day", F.to_date("date")).withColumn("_start", (before.isNull() | (F.col("value") != before)).cast("long"))
+    runs = starts.withColumn("_run", F.sum("_start").over(in_day)).groupBy(*day, "_run").agg(
+        F.min("date").alias("run_start"),
+        F.max("date").alias("run_end"),
+        F.count(F.lit(1)).alias("length"),
+        F.first("value").alias("value"),
     )
-    runs = running_sum(starts, ["point"], "date", ["_start"], suffix="_run")
+    opens = F.col("_run") == 1
+    closes = F.lead("_run").over(Window.partitionBy(*day).orderBy("_run")).isNull()
+    kept = runs.withColumns({"opens": opens, "_closes": closes}).where(F.col("opens") | F.col("_closes") | (F.col("length") >= min_length))
+    return kept.select(*day, "run_start", "run_end", "length", "value", "opens")
+
+
+def joined_runs(daily: DataFrame, min_length: int = 30) -> DataFrame:
+    """Put together the runs of :func:`daily_runs` that go on from one day to the next with rows."""
+    in_order = Window.partitionBy("point").orderBy("run_start")
+    before = F.lag("value").over(in_order)
+    starts = daily.withColumn("_start", (~F.col("opens") | before.isNull() | (F.col("value") != before)).cast("long"))
     return (
-        runs.groupBy("point", "_start_run")
+        starts.withColumn("_run", F.sum("_start").over(in_order))
+        .groupBy("point", "_run")
         .agg(
-            F.min("date").alias("run_start"),
-            F.max("date").alias("run_end"),
-            F.count(F.lit(1)).alias("length"),
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("length").alias("length"),
             F.first("value").alias("value"),
         )
         .where(F.col("length") >= min_length)

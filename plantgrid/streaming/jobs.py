@@ -6,20 +6,23 @@ been consumed (``availableNow``), and a checkpoint keeps its progress and state,
 restart on the same checkpoint neither skips nor repeats a file. Run them with
 ``trigger(processingTime=...)`` instead to keep them running.
 
-Aggregations keep their state in Spark's state store and append the keys that changed to a
-table, whose current rows :func:`plantgrid.streaming.sinks.latest` gives (each job's schema and keys
-stand beside it); append-only outputs use Spark's exactly-once file sink.
+Results that later readings revise go to a table, whose current rows :func:`plantgrid.streaming.sinks.latest`
+gives (each job's schema and keys stand beside it). Aggregations with few keys keep them in Spark's state
+store; those with a key per bucket or reading write what each micro-batch adds, so that no state grows
+with the history. Append-only outputs use Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantgrid.functions import bucket_start, epoch_micros, nan_to_null
 from plantgrid.operators import bounds as bounds_ops
 from plantgrid.operators import resample as resample_ops
-from plantgrid.operators.stats import equal_value_runs, per_date_means
+from plantgrid.operators.stats import daily_runs, joined_runs, per_date_means
 from plantgrid.sources import exports, sinks
 from plantgrid.streaming.sinks import append_batch, latest, read_batches
 
@@ -73,6 +76,12 @@ def _revised(df: DataFrame, target: str, checkpoint: str):
     return _run(writer, checkpoint)
 
 
+def _added(df: DataFrame, reduce: Callable[[DataFrame], DataFrame], target: str, checkpoint: str):
+    """Write what each micro-batch adds to the results: its rows, reduced on their own."""
+    writer = df.writeStream.foreachBatch(lambda rows, batch_id: append_batch(reduce(rows), target, batch_id))
+    return _run(writer, checkpoint)
+
+
 # ---------------------------------------------------------------- conversion
 
 
@@ -160,28 +169,37 @@ def out_of_bounds_alerts(readings: DataFrame, bounds: DataFrame, target: str, ch
     return _run(writer, checkpoint)
 
 
+VALUES_SCHEMA = "point string, date timestamp_ntz, value double, day date, batch bigint"
+DAILY_RUNS_SCHEMA = "point string, day date, run_start timestamp_ntz, run_end timestamp_ntz, length bigint, value double, opens boolean"
 ALERTS_SCHEMA = "point string, run_start timestamp_ntz, run_end timestamp_ntz, length bigint, value double"
 
 
 def stuck_sensor_alerts(readings: DataFrame, values: str, alerts: str, checkpoint: str, min_length: int = 30):
     """Keep the alerts of stuck sensors in force as readings arrive, late ones included.
 
-    The table ``values`` follows each point's value per date. A micro-batch finds the runs of the points
-    it touched anew from there and appends them to ``alerts``, with one row that has only the point
-    for each of them, so that alerts no longer true end: see :func:`alerts_in_force`.
+    The folder ``values`` holds the readings' values, by day, and the runs that each day of a point adds to its
+    series. A micro-batch finds the runs anew only for the days of the points it touched, and puts
+    those points' alerts together from the days' runs. It writes them to ``alerts``, with one row that has only the
+    point for each of them, so that alerts no longer true end: see :func:`alerts_in_force`.
     """
+    arrived, runs, day = f"{values}/readings", f"{values}/runs", ["point", "day"]
 
     def revise(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        append_batch(changed, values, batch_id)
-        written = read_batches(spark, values, SERIES["schema"]).where(F.col("batch") == batch_id)
-        points = written.select("point").distinct()
-        history = latest(spark, values, **SERIES).alias("history")
-        same_point = F.col("history.point").eqNullSafe(F.col("touched.point"))
-        runs = equal_value_runs(history.join(points.alias("touched"), same_point, "left_semi"), min_length)
-        append_batch(runs.unionByName(points, allowMissingColumns=True), alerts, batch_id)
-
-    return _run(per_date_means(readings).writeStream.outputMode("update").foreachBatch(revise), checkpoint)
+        sinks.replace_partitions(changed.withColumn("batch", F.lit(batch_id).cast("long")), arrived, "day", "batch")
+        history = sinks.stored(spark, arrived, VALUES_SCHEMA)
+        touched = history.where(F.col("batch") == batch_id).select(*day).distinct()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        rows = history.where(F.col("day").isin(days)).join(touched, day, "left_semi")
+        append_batch(daily_runs(per_date_means(rows), min_length), runs, batch_id)
+
+        points = touched.select("point").distinct()
+        known = read_batches(spark, runs, DAILY_RUNS_SCHEMA).join(points, "point", "left_semi")
+        newest = known.withColumn("newest", F.max("batch").over(Window.partitionBy(*day))).where("batch = newest")
+        append_batch(joined_runs(newest, min_length).unionByName(points, allowMissingColumns=True), alerts, batch_id)
+
+    valued = readings.select("point", "date", nan_to_null("value").alias("value"), F.to_date("date").alias("day")).where("value IS NOT NULL")
+    return _run(valued.writeStream.foreachBatch(revise), checkpoint)
 
 
 def alerts_in_force(spark: SparkSession, alerts: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Results of micro-batches that later ones revise.
 
-An update-mode aggregation emits, per micro-batch, the keys whose values changed. They are appended to
-one Parquet table with a partition per micro-batch, and readers take every key's row of the latest
-one. A micro-batch repeated after a restart appends equal rows again, which changes
-no result, so nothing has to be removed first.
+Every micro-batch writes rows for the keys it changes to one Parquet table, as a partition of its own. They
+are either the keys' new values, of which readers take the latest, or what the micro-batch adds
+to them (a sum and a count, say), which readers put together. The second needs no state between
+micro-batches, however many keys there are. A micro-batch repeated after a restart replaces its own rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from plantgrid.sources import sinks
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append a micro-batch's rows to the table."""
-    df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(table)
+    """Write a micro-batch's rows to the table, in place of those of an earlier attempt."""
+    rows = df.withColumn("batch", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
@@ -26,9 +27,16 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return sinks.stored(spark, table, f"{schema}, batch bigint")
 
 
-def latest(spark: SparkSession, table: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of the latest micro-batch that had one."""
+def latest(
+    spark: SparkSession, table: str, schema: str, keys: Sequence[str], combined: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The current row of every key: that of the latest micro-batch that had one.
+
+    With ``combined``, the rows are what each micro-batch adds, and it gives the aggregate behind each column.
+    """
     rows = read_batches(spark, table, schema)
+    if combined:
+        return rows.groupBy(*keys).agg(*[F.expr(how).alias(column) for column, how in combined.items()])
     values = [c for c in rows.columns if c not in (*keys, "batch")]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
     return newest.select(*keys, *[f"newest.{c}" for c in values])

@@ -7,6 +7,7 @@ buckets and runs are revised after their first results.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -93,6 +94,18 @@ def test_stream_dedupe_keeps_first_delivery(spark, scratch):
     assert len(rows) == _all(spark).select("point", "date", "value").distinct().count()
 
 
+def test_stuck_alerts_look_only_at_touched_days(spark, scratch):
+    rows = [("p", i, T0 + dt.timedelta(hours=i), 5.0, "0", _at(0)) for i in range(72)]
+    late = [("p", 99, T0 + dt.timedelta(hours=30, minutes=1), 6.0, "0", _at(0))]
+    for i, landed in enumerate((rows, late)):
+        spark.createDataFrame(landed, SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{i:03d}")
+    stream = stream_jobs.readings_stream(spark, f"{scratch}/landing/*")
+    stream_jobs.stuck_sensor_alerts(stream, f"{scratch}/values", f"{scratch}/alerts", f"{scratch}/ck", min_length=10)
+    again = spark.read.parquet(f"{scratch}/values/runs").where("batch = 1").select("day").distinct().collect()
+    assert [r.day for r in again] == [dt.date(2018, 3, 2)]
+    assert sorted(r.length for r in stream_jobs.alerts_in_force(spark, f"{scratch}/alerts").collect()) == [31, 41]
+
+
 def test_stream_stuck_alerts_are_revised(spark, scratch):
     stream_jobs.stuck_sensor_alerts(_land(spark, scratch), f"{scratch}/values", f"{scratch}/alerts", f"{scratch}/ck", min_length=10)
     got = stream_jobs.alerts_in_force(spark, f"{scratch}/alerts")
