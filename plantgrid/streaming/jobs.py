@@ -38,8 +38,13 @@ STATISTICS = {
     "keys": ["point"],
 }
 FIRST_DELIVERIES = {
-    "schema": "point string, date timestamp_ntz, value double, row_number bigint, status string, loaded_at timestamp_ntz",
+    "schema": "point string, date timestamp_ntz, value double, row_number bigint, status string, loaded_at timestamp_ntz, earliness bigint",
     "keys": ["point", "date", "value"],
+    "combined": {
+        "row_number": "max_by(row_number, struct(earliness, status, row_number))",
+        "status": "max_by(status, struct(earliness, status, row_number))",
+        "loaded_at": "min(loaded_at)",
+    },
 }
 LATE_ROWS = {
     "schema": "point string, load_day date, late_rows bigint, max_delay_hours double, oldest_date timestamp_ntz",
@@ -126,14 +131,14 @@ def dedupe(readings: DataFrame, target: str, checkpoint: str):
 
     Among copies delivered at that earliest time, the greatest status, then row number.
     """
-    rank = F.struct(
-        (-epoch_micros("loaded_at")).alias("a"), F.col("status").alias("b"), F.col("row_number").alias("c")
-    )
-    agg = readings.groupBy("point", "date", "value").agg(
-        F.max_by(F.struct("row_number", "status", "loaded_at"), rank).alias("r")
-    )
-    out = agg.select("point", "date", "value", "r.row_number", "r.status", "r.loaded_at")
-    return _revised(out, target, checkpoint)
+    rows = readings.select("point", "date", "value", "row_number", "status", "loaded_at", (-epoch_micros("loaded_at")).alias("earliness"))
+
+    def first_deliveries(batch: DataFrame) -> DataFrame:
+        rank = F.struct("earliness", "status", "row_number")
+        first = batch.groupBy("point", "date", "value").agg(F.max_by(F.struct("row_number", "status", "loaded_at", "earliness"), rank).alias("r"))
+        return first.select("point", "date", "value", "r.*")
+
+    return _added(rows, first_deliveries, target, checkpoint)
 
 
 def late_arrivals(readings: DataFrame, target: str, checkpoint: str, hours: float = 24.0):

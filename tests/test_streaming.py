@@ -94,6 +94,11 @@ def test_stream_dedupe_keeps_first_delivery(spark, scratch):
     assert len(rows) == _all(spark).select("point", "date", "value").distinct().count()
 
 
+def test_first_deliveries_need_no_state_between_batches(spark, scratch):
+    stream_jobs.dedupe(_land(spark, scratch), f"{scratch}/dedupe", f"{scratch}/ck")
+    assert os.path.exists(f"{scratch}/ck/offsets") and not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_stuck_alerts_look_only_at_touched_days(spark, scratch):
     rows = [("p", i, T0 + dt.timedelta(hours=i), 5.0, "0", _at(0)) for i in range(72)]
     late = [("p", 99, T0 + dt.timedelta(hours=30, minutes=1), 6.0, "0", _at(0))]
