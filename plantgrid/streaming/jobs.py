@@ -31,7 +31,11 @@ READINGS_SCHEMA = (
 )
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
-SERIES = {"schema": "point string, date timestamp_ntz, value double", "keys": ["point", "date"]}
+SERIES = {
+    "schema": "point string, date timestamp_ntz, total double, valued bigint",
+    "keys": ["point", "date"],
+    "combined": {"value": "try_divide(sum(total), sum(valued))"},
+}
 STATISTICS = {
     "schema": "point string, rows bigint, values bigint, max_value double, min_value double, avg_value double, "
     "last_loaded_at timestamp_ntz",
@@ -108,8 +112,12 @@ def resample(readings: DataFrame, bounds: DataFrame, target: str, checkpoint: st
     """
     kept = readings.select("point", "date", "value")
     bounded = bounds_ops.apply_bounds(kept if whole_history else resample_ops.in_period(kept), bounds)
-    agg = bounded.groupBy("point", bucket_start("date", step).alias("date")).agg(F.avg("value").alias("value"))
-    return _revised(agg, target, checkpoint)
+
+    def sums(rows: DataFrame) -> DataFrame:
+        buckets = rows.groupBy("point", bucket_start("date", step).alias("date"))
+        return buckets.agg(F.sum("value").alias("total"), F.count("value").alias("valued"))
+
+    return _added(bounded, sums, target, checkpoint)
 
 
 def point_statistics(readings: DataFrame, target: str, checkpoint: str):

@@ -69,6 +69,19 @@ def test_repeated_and_revised_batches(spark, scratch):
     assert got == {"a": 3.0, None: 2.0, "b": None}
 
 
+def test_repeated_batch_adds_nothing(spark, scratch):
+    table, rows = f"{scratch}/series", spark.createDataFrame([("p", T0, 6.0, 2)], "point string, date timestamp_ntz, total double, valued bigint")
+    for batch_id in (0, 1, 1):
+        append_batch(rows, table, batch_id)
+    assert sorted(r.batch for r in spark.read.parquet(table).collect()) == [0, 1]
+    assert [r.value for r in latest(spark, table, **stream_jobs.SERIES).collect()] == [3.0]
+
+
+def test_buckets_need_no_state_between_batches(spark, scratch):
+    stream_jobs.resample(_land(spark, scratch), _bounds(spark), f"{scratch}/series", f"{scratch}/ck")
+    assert os.path.exists(f"{scratch}/ck/offsets") and not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_stream_statistics_alerts_and_late_rows(spark, scratch):
     stream = _land(spark, scratch)
     stream_jobs.point_statistics(stream, f"{scratch}/stats", f"{scratch}/ck1")
