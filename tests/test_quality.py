@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from plantgrid.operators import quality, resample
+from plantgrid.operators import quality, resample, stats
 from plantgrid.operators.coal import daily_coal
 from plantgrid.operators.ordered import latest_before
 
@@ -77,3 +77,15 @@ def test_listed_periods_are_left_out(spark):
     assert got == [h for h in range(0, 200, 5) if not (10 <= h < 72 or 100 <= h < 105)]
     plan = resample.exclude_listed_periods(rows, table)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_runs_are_joined_from_few_rows_a_day(spark):
+    # values made up for the test: one run over midnight, another cut by short runs inside a day
+    start = dt.datetime(2018, 1, 1, 12)
+    values = [5.0] * 20 + [1.0, 2.0, 3.0] * 2 + [5.0] * 12
+    rows = [("p", start + dt.timedelta(hours=i), v) for i, v in enumerate(values)]
+    reduced = spark.createDataFrame(rows, "point string, date timestamp_ntz, value double")
+    daily = stats.daily_runs(reduced, 10)
+    assert sorted(r.length for r in daily.collect()) == [2, 8, 10, 12]
+    got = sorted((r.run_start, r.length) for r in stats.joined_runs(daily, 10).collect())
+    assert got == [(start, 20), (start + dt.timedelta(hours=26), 12)]
