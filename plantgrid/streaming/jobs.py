@@ -53,6 +53,7 @@ FIRST_DELIVERIES = {
 LATE_ROWS = {
     "schema": "point string, load_day date, late_rows bigint, max_delay_hours double, oldest_date timestamp_ntz",
     "keys": ["point", "load_day"],
+    "combined": {"late_rows": "sum(late_rows)", "max_delay_hours": "max(max_delay_hours)", "oldest_date": "min(oldest_date)"},
 }
 
 
@@ -153,12 +154,15 @@ def late_arrivals(readings: DataFrame, target: str, checkpoint: str, hours: floa
     """Per point and load day: readings delivered more than ``hours`` after they were recorded."""
     delay = (epoch_micros("loaded_at") - epoch_micros("date")) / F.lit(3_600_000_000.0)
     late = readings.select("point", "date", "loaded_at", delay.alias("delay")).where(F.col("delay") > hours)
-    agg = late.groupBy("point", F.to_date("loaded_at").alias("load_day")).agg(
-        F.count(F.lit(1)).alias("late_rows"),
-        F.max("delay").alias("max_delay_hours"),
-        F.min("date").alias("oldest_date"),
-    )
-    return _revised(agg, target, checkpoint)
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("point", F.to_date("loaded_at").alias("load_day")).agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            F.max("delay").alias("max_delay_hours"),
+            F.min("date").alias("oldest_date"),
+        )
+
+    return _added(late, per_day, target, checkpoint)
 
 
 # ---------------------------------------------------------------- alerts
