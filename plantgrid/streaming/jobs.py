@@ -7,9 +7,8 @@ restart on the same checkpoint neither skips nor repeats a file. Run them with
 ``trigger(processingTime=...)`` instead to keep them running.
 
 Results that later readings revise go to a table, whose current rows :func:`plantgrid.streaming.sinks.latest`
-gives (each job's schema and keys stand beside it). Aggregations with few keys keep them in Spark's state
-store; those with a key per bucket or reading write what each micro-batch adds, so that no state grows
-with the history. Append-only outputs use Spark's exactly-once file sink.
+gives (each job's schema and keys stand beside it). Jobs write what each micro-batch adds, so that no state grows
+with the history or is saved with every micro-batch. Append-only outputs use Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -37,9 +36,17 @@ SERIES = {
     "combined": {"value": "try_divide(sum(total), sum(valued))"},
 }
 STATISTICS = {
-    "schema": "point string, rows bigint, values bigint, max_value double, min_value double, avg_value double, "
+    "schema": "point string, rows bigint, values bigint, max_value double, min_value double, total double, "
     "last_loaded_at timestamp_ntz",
     "keys": ["point"],
+    "combined": {
+        "rows": "sum(`rows`)",
+        "values": "sum(`values`)",
+        "max_value": "max(max_value)",
+        "min_value": "min(min_value)",
+        "avg_value": "try_divide(sum(total), sum(`values`))",
+        "last_loaded_at": "max(last_loaded_at)",
+    },
 }
 FIRST_DELIVERIES = {
     "schema": "point string, date timestamp_ntz, value double, row_number bigint, status string, loaded_at timestamp_ntz, earliness bigint",
@@ -81,11 +88,6 @@ def _run(writer, checkpoint: str):
     return query
 
 
-def _revised(df: DataFrame, target: str, checkpoint: str):
-    writer = df.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: append_batch(rows, target, batch_id))
-    return _run(writer, checkpoint)
-
-
 def _added(df: DataFrame, reduce: Callable[[DataFrame], DataFrame], target: str, checkpoint: str):
     """Write what each micro-batch adds to the results: its rows, reduced on their own."""
     writer = df.writeStream.foreachBatch(lambda rows, batch_id: append_batch(reduce(rows), target, batch_id))
@@ -123,16 +125,18 @@ def resample(readings: DataFrame, bounds: DataFrame, target: str, checkpoint: st
 
 def point_statistics(readings: DataFrame, target: str, checkpoint: str):
     """Running per-point counts, extremes, mean and latest load time."""
-    v = nan_to_null("value")
-    agg = readings.select("point", v.alias("value"), "loaded_at").groupBy("point").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("value").alias("values"),
-        F.max("value").alias("max_value"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("avg_value"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
-    return _revised(agg, target, checkpoint)
+
+    def statistics(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("point").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("value").alias("values"),
+            F.max("value").alias("max_value"),
+            F.min("value").alias("min_value"),
+            F.sum("value").alias("total"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+
+    return _added(readings.select("point", nan_to_null("value").alias("value"), "loaded_at"), statistics, target, checkpoint)
 
 
 def dedupe(readings: DataFrame, target: str, checkpoint: str):

@@ -99,6 +99,11 @@ def test_stream_statistics_alerts_and_late_rows(spark, scratch):
     assert sorted((r.point, r.late_rows) for r in rows) == [("p", 1), ("p", 2), ("q", 1), ("q", 3)]
 
 
+def test_statistics_keep_no_state_between_batches(spark, scratch):
+    stream_jobs.point_statistics(_land(spark, scratch), f"{scratch}/stats", f"{scratch}/ck")
+    assert os.path.exists(f"{scratch}/ck/offsets") and not os.path.exists(f"{scratch}/ck/state")
+
+
 def test_late_rows_keep_no_state_between_batches(spark, scratch):
     stream_jobs.late_arrivals(_land(spark, scratch), f"{scratch}/late", f"{scratch}/ck")
     assert os.path.exists(f"{scratch}/ck/offsets") and not os.path.exists(f"{scratch}/ck/state")
