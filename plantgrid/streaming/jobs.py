@@ -123,6 +123,27 @@ def resample(readings: DataFrame, bounds: DataFrame, target: str, checkpoint: st
     return _added(bounded, sums, target, checkpoint)
 
 
+def newest_buckets(readings: DataFrame, bounds: DataFrame, rules: DataFrame, target: str, checkpoint: str,
+                   step: int = resample_ops.DEFAULT_STEP):
+    """The bucket means that can be a point's latest value, revised as :func:`resample` does, over the whole history.
+
+    A bucket with a value never loses it again. So of each micro-batch only a point's newest valued bucket can
+    count, and readings of older ones are left out before any are shuffled. Range rules may take a newer
+    bucket away when its mean changes, so points with rules keep all their buckets.
+    """
+    ruled = resample_ops.explode_rules(rules).select("point", "listed")
+
+    def sums(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("point").agg(F.max("date").alias("newest")).join(ruled, "point", "left")
+        counts = F.col("listed").isNotNull() | (F.col("date") >= bucket_start("newest", step))
+        kept = bounds_ops.apply_bounds(rows.join(F.broadcast(newest), "point").where(counts).select("point", "date", "value"), bounds)
+        buckets = kept.groupBy("point", bucket_start("date", step).alias("date"))
+        return buckets.agg(F.sum("value").alias("total"), F.count("value").alias("valued"))
+
+    valued = readings.select("point", "date", nan_to_null("value").alias("value")).where("value IS NOT NULL")
+    return _added(valued, sums, target, checkpoint)
+
+
 def point_statistics(readings: DataFrame, target: str, checkpoint: str):
     """Running per-point counts, extremes, mean and latest load time."""
 

@@ -174,3 +174,15 @@ def test_latest_features_follow_the_stream(spark, scratch):
     assert (got["alone"].value, got["alone"].scaled, got["alone"].newest_at) == (0.5, None, _at(120))
     assert (got["both"].value, got["both"].scaled) == (2.75, 0.275)
     assert (got["both"].newest_at, got["both"].oldest_at) == (_at(380), _at(120))
+
+
+def test_newest_buckets_are_enough_for_the_latest_values(spark, scratch):
+    rules = spark.createDataFrame([("q", None, 1.5)], "name string, min double, max double")
+    rows = [(1, "both", "p q", 0.0, 10.0), (2, "alone", "p", 0.0, 5.0)]
+    catalog = spark.createDataFrame(rows, "id int, chn string, kks string, min double, max double")
+    stream_jobs.newest_buckets(_land(spark, scratch), _bounds(spark), rules, f"{scratch}/series", f"{scratch}/ck")
+    series = latest(spark, f"{scratch}/series", **stream_jobs.SERIES)
+    assert {r.point: r.n for r in series.groupBy("point").agg(F.count("*").alias("n")).collect()} == {"p": 3, "q": 7}
+    whole = resample_ops.resample_points(_all(spark), _bounds(spark))
+    expected = fuse_ops.latest_features(whole, rules, catalog).toPandas()
+    assert_same_rows(fuse_ops.latest_features(series, rules, catalog), expected, ["feature_id"], 1e-12)
