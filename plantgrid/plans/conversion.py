@@ -96,7 +96,7 @@ def _written_once(df: DataFrame, folder: str) -> DataFrame:
     """``df`` as a written table; one that an earlier call finished is taken as it is."""
     spark = df.sparkSession
     if not sinks.finished_writes(spark, folder):
-        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{uuid.uuid4().hex}")
     return spark.read.schema(df.schema).parquet(sinks.finished_writes(spark, folder)[0])
 
 
@@ -112,8 +112,12 @@ def merge_readings(store: str, new: DataFrame, work: str) -> list[datetime.date]
     days = sorted(r.day for r in rows.select("day").distinct().collect())
     if days:
         before = sinks.stored(new.sparkSession, store, f"{READINGS_SCHEMA}, day date").where(F.col("day").isin(days))
-        kept = before.join(rows.select("point", "date"), ["point", "date"], "left_anti")
-        sinks.replace_partitions(_written_once(rows.unionByName(kept), f"{work}/merged"), store, "day")
+        # stored rows of other points pass as they are; only those of a merged point's day are shuffled to be compared
+        point_days = F.broadcast(rows.select("point", "day").distinct())
+        others = before.join(point_days, ["point", "day"], "left_anti")
+        compared = before.join(point_days, ["point", "day"], "left_semi").join(rows.select("point", "date"), ["point", "date"], "left_anti")
+        merged = _written_once(rows.unionByName(others).unionByName(compared), f"{work}/merged")
+        sinks.replace_partitions(merged, store, "day")
     return days
 
 

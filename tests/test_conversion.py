@@ -71,6 +71,17 @@ def test_merge_that_lost_a_day_is_finished_by_repeating_it(spark, scratch):
         assert sorted(r.value for r in conversion.stored_readings(spark, table).collect()) == [3.0, 4.0, 5.0, 9.0]
 
 
+def test_merged_days_are_stored_compactly(spark, scratch):
+    at = dt.datetime(2019, 5, 1, 10)
+    stored = spark.createDataFrame([("p", 1, at, 1.0, "0", T), ("q", 2, at, 2.0, "0", T)], conversion.READINGS_SCHEMA)
+    conversion.store_by_day(stored, f"{scratch}/readings")
+    new = spark.createDataFrame([("p", 9, at, 9.0, "0", T)], conversion.READINGS_SCHEMA)
+    conversion.merge_readings(f"{scratch}/readings", new, f"{scratch}/merge")
+    files = list(pathlib.Path(scratch).rglob("*.parquet"))
+    assert files and all(file.name.endswith(".zstd.parquet") for file in files)
+    assert sorted(r.value for r in conversion.stored_readings(spark, f"{scratch}/readings").collect()) == [2.0, 9.0]
+
+
 def test_incremental_refresh_equals_recompute(spark, sf001, scratch):
     bounds = tables.bounds(spark, sf001)
     readings, series = f"{scratch}/readings", f"{scratch}/series"
