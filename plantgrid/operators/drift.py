@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from plantgrid.functions import nan_to_null
 from plantgrid.operators.derive import FEEDS, LOAD
 
-CELLS = 200
+CELLS = 256
+STRIDE = 16
 
 
 def _value_counts(readings: DataFrame) -> DataFrame:
@@ -17,6 +18,21 @@ def _value_counts(readings: DataFrame) -> DataFrame:
     return values.where("delivery IS NOT NULL AND value IS NOT NULL").groupBy("point", "delivery", "value").agg(F.count("*").alias("n"))
 
 
+def _with_cells(counts: DataFrame) -> DataFrame:
+    """Add ``cell``, how many of its point's cuts lie below a value.
+
+    Every 16th cut is compared first, then only those up to the next: few comparisons, which Spark compiles,
+    instead of a search through the whole array for every value.
+    """
+    places = [i / CELLS for i in range(1, CELLS)]
+    cuts = counts.groupBy("point").agg(F.percentile_approx("value", places, 10 * CELLS).alias("cuts"))
+    below = lambda place: F.when(F.get("q.cuts", place) < F.col("c.value"), 1).otherwise(0)
+    joined = counts.alias("c").join(F.broadcast(cuts).alias("q"), F.col("c.point").eqNullSafe(F.col("q.point")))
+    coarse = joined.select("c.*", "q.cuts", (sum(below(F.lit(i)) for i in range(STRIDE - 1, CELLS - 1, STRIDE)) * STRIDE).alias("from"))
+    fine = lambda place: F.when(F.get("cuts", place) < F.col("value"), 1).otherwise(0)
+    return coarse.select(*counts.columns, (F.col("from") + sum(fine(F.col("from") + i) for i in range(STRIDE - 1))).alias("cell"))
+
+
 def delivery_drift(readings: DataFrame) -> DataFrame:
     """Compare each point's values with those of its delivery before: medians, and the distance of the distributions.
 
@@ -37,18 +53,16 @@ def delivery_drift(readings: DataFrame) -> DataFrame:
         F.lag("delivery").over(by_month).alias("previous"),
         F.lag("rows").over(by_month).alias("previous_rows"),
     ).where("previous IS NOT NULL")
-    cuts = counts.groupBy("point").agg(F.percentile_approx("value", [i / CELLS for i in range(1, CELLS)], 10 * CELLS).alias("cuts"))
 
     # every delivery's counts serve twice: in its own comparison, and as the one before in the next
-    p, c, q = pairs.alias("p"), counts.alias("c"), cuts.alias("q")
+    p, c = pairs.alias("p"), _with_cells(counts).alias("c")
     same_point = F.col("p.point").eqNullSafe(F.col("c.point"))
     sides = F.explode(F.array(F.struct("p.*", F.col("delivery").alias("month")), F.struct("p.*", F.col("previous").alias("month"))))
     p = p.select(sides.alias("side")).select("side.*").alias("p")
-    both = p.join(c, same_point & (F.col("p.month") == F.col("c.delivery"))).join(q, F.col("p.point").eqNullSafe(F.col("q.point")))
+    both = c.join(F.broadcast(p), same_point & (F.col("p.month") == F.col("c.delivery")))
     own = F.col("p.month") == F.col("p.delivery")
     merged = both.groupBy(
-        "p.point", "p.delivery", "p.previous", "p.rows", "p.previous_rows", "c.value",
-        F.size(F.filter("q.cuts", lambda cut: cut < F.col("c.value"))).alias("cell"),
+        "p.point", "p.delivery", "p.previous", "p.rows", "p.previous_rows", "c.value", "c.cell"
     ).agg(F.sum(F.when(own, F.col("c.n")).otherwise(0)).alias("now"), F.sum(F.when(own, 0).otherwise(F.col("c.n"))).alias("then"))
 
     pair = ["point", "delivery"]
