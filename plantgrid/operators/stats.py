@@ -7,12 +7,14 @@ missing throughout (Spark orders NaN above every number, which would corrupt max
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantgrid.functions import nan_to_null, round_half_even
 from plantgrid.operators.ordered import with_previous
 
+TASK_ROWS = 500_000
+
 
 def _values(readings: DataFrame) -> DataFrame:
     return readings.select("point", "date", nan_to_null("value").alias("value"))
@@ -42,18 +44,15 @@ def describe_series(series: DataFrame, key: str = "feature", places: int | None
     return stats.select(key, *[round_half_even(c, places).alias(c) for c in ("max_value", "min_value", "avg_value")])
 
 
-def per_date_means(readings: DataFrame) -> DataFrame:
-    """One value per point and date: the mean of that date's non-null values (none: dropped).
-
-    Equal values stand for themselves, since a rounded mean could differ from them.
-    """
+def _date_mean() -> Column:
+    """The mean of a date's values; equal values stand for themselves, since a rounded mean could differ from them."""
     least, most = F.min("value"), F.max("value")
-    return (
-        _values(readings)
-        .where(F.col("value").isNotNull())
-        .groupBy("point", "date")
-        .agg(F.when(least == most, least).otherwise(F.avg("value")).alias("value"))
-    )
+    return F.when(least == most, least).otherwise(F.avg("value")).alias("value")
+
+
+def per_date_means(readings: DataFrame) -> DataFrame:
+    """One value per point and date: the mean of that date's non-null values (none: dropped)."""
+    return _values(readings).where(F.col("value").isNotNull()).groupBy("point", "date").agg(_date_mean())
 
 
 def repeat_counts(readings: DataFrame) -> DataFrame:
@@ -231,8 +230,14 @@ def point_coverage_daily(readings: DataFrame, step: int = 20) -> DataFrame:
 
 
 def stuck_runs(readings: DataFrame, min_length: int = 30) -> DataFrame:
-    """Runs of at least min_length consecutive dates on which a point reports one value."""
-    return equal_value_runs(per_date_means(readings), min_length)
+    """Runs of at least min_length consecutive dates on which a point reports one value.
+
+    The readings are dealt once, by point and day, to as many tasks as keep each of them at about ``TASK_ROWS``,
+    so that a task's memory doesn't grow with the table. Means and runs are then found where the rows are.
+    """
+    rows = _values(readings).where(F.col("value").isNotNull()).withColumn("day", F.to_date("date"))
+    dealt = rows.repartition(1 + readings.count() // TASK_ROWS, "point", "day")
+    return equal_value_runs(dealt.groupBy("point", "day", "date").agg(_date_mean()), min_length)
 
 
 def equal_value_runs(reduced: DataFrame, min_length: int = 30) -> DataFrame:
@@ -244,12 +249,13 @@ def daily_runs(reduced: DataFrame, min_length: int = 30) -> DataFrame:
     """The runs inside each day of a point that matter for its whole series.
 
     These are the day's first and last run, which may go on in other days, and all of at least ``min_length``
-    dates. ``opens`` marks the first one.
+    dates. ``opens`` marks the first one. Rows that have their ``day`` already keep it, and with it their place.
     """
+    daily = reduced if "day" in reduced.columns else reduced.withColumn("day", F.to_date("date"))
     day = ["point", "day"]
     in_day = Window.partitionBy(*day).orderBy("date")
     before = F.lag("value").over(in_day)
-    starts = reduced.withColumn("day", F.to_date("date")).withColumn("_start", (before.isNull() | (F.col("value") != before)).cast("long"))
+    starts = daily.withColumn("_start", (before.isNull() | (F.col("value") != before)).cast("long"))
     runs = starts.withColumn("_run", F.sum("_start").over(in_day)).groupBy(*day, "_run").agg(
         F.min("date").alias("run_start"),
         F.max("date").alias("run_end"),

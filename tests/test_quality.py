@@ -89,3 +89,11 @@ def test_runs_are_joined_from_few_rows_a_day(spark):
     assert sorted(r.length for r in daily.collect()) == [2, 8, 10, 12]
     got = sorted((r.run_start, r.length) for r in stats.joined_runs(daily, 10).collect())
     assert got == [(start, 20), (start + dt.timedelta(hours=26), 12)]
+
+
+def test_stuck_runs_take_more_tasks_for_more_readings(spark, monkeypatch):
+    readings = spark.range(400).selectExpr("'P' AS point", "timestamp_ntz'2018-01-01' + make_dt_interval(0, id) AS date", "double(id div 100) AS value")
+    monkeypatch.setattr(stats, "TASK_ROWS", 30)
+    runs = stats.stuck_runs(readings)
+    assert " 14), REPARTITION_BY_NUM" in runs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.length, r.value) for r in runs.collect()) == [(100, 0.0), (100, 1.0), (100, 2.0), (100, 3.0)]
