@@ -35,18 +35,18 @@ def is_export_file(file_name: Column) -> Column:
 
 
 def clean_line(line: Column) -> Column:
-    """Strip a trailing CR, then a leading byte-order mark, then surrounding spaces."""
-    no_cr = F.regexp_replace(line, "\r$", "")
-    no_bom = F.regexp_replace(no_cr, "^\\x{FEFF}", "")
-    return F.trim(no_bom)
-
+    """Strip a trailing CR, then a leading byte-order mark, then surrounding spaces.
 
-def _fields(clean: Column) -> Column:
-    return F.transform(F.split(clean, ",", -1), lambda f: F.trim(f))
+    Hardly any line has the first two, so plain searches spare the others the patterns.
+    """
+    no_cr = F.when(F.contains(line, F.lit("\r")), F.regexp_replace(line, "\r$", "")).otherwise(line)
+    no_bom = F.when(F.startswith(no_cr, F.lit("\ufeff")), F.regexp_replace(no_cr, "^\\x{FEFF}", "")).otherwise(no_cr)
+    return F.trim(no_bom)
 
 
 def _field(fields: Column, i: int) -> Column:
-    return F.try_element_at(fields, F.lit(i + 1))
+    """A split line's field, trimmed here since Spark doesn't compile a function over the whole array."""
+    return F.trim(F.try_element_at(fields, F.lit(i + 1)))
 
 
 def parse_row_number(text: Column) -> Column:
@@ -66,12 +66,16 @@ def parse_status(text: Column) -> Column:
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
-    """Export lines of export files, cleaned and split; empty and header lines dropped."""
+    """Export lines of export files, cleaned and split; empty and header lines dropped.
+
+    As an exploded column the fields are split once per line; otherwise Spark splits it again for every
+    column and filter that mentions one of them.
+    """
     return (
         lines.where(is_export_file(F.col("file_name")))
         .withColumn("_clean", clean_line(F.col("line")))
         .where(F.col("_clean") != "")
-        .withColumn("_fields", _fields(F.col("_clean")))
+        .withColumn("_fields", F.explode(F.array(F.split("_clean", ",", -1))))
         .where(_field(F.col("_fields"), 0) != HEADER_FIRST_FIELD)
     )
 
@@ -139,6 +143,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     stays with its line for the conversion to strip, and quotation marks are plain text.
     """
     lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*_*").text(folder)
-    # Spark gives the name as part of a URL, in which a plus sign stands for itself
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    # Spark gives the name as part of a URL, in which a plus sign stands for itself; few names need decoding
+    given = F.col("_metadata.file_name")
+    name = F.when(F.contains(given, F.lit("%")), F.url_decode(F.replace(given, F.lit("+"), F.lit("%2B")))).otherwise(given)
     return lines.select(name.alias("file_name"), F.col("value").alias("line"))

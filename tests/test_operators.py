@@ -295,3 +295,10 @@ def test_export_line_parsing(spark):
     assert conv[8].row_number is None and conv[8].status is None
     bad = {r.line_no: r.reason for r in exports.quarantined_lines(df).collect()}
     assert bad == {3: "value", 4: "date", 5: "date", 6: "fields", 8: "fields"}
+
+
+def test_export_lines_are_split_once(spark):
+    lines = spark.createDataFrame([("P1_20180101000000-20180102000000.csv", 1, "1,2018-01-01 00:00:20,2.5,OK")], "file_name string, line_no long, line string")
+    january = exports.convert_lines(lines).where("date >= '2018-01-01' AND date < '2018-02-01'")
+    assert january._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [(r.point, r.row_number, r.value, r.status) for r in january.collect()] == [("P1", 1, 2.5, "OK")]
