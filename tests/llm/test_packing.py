@@ -53,6 +53,15 @@ def test_words_remembered_give_the_tokenizers_ids():
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_small_memory_holds_few_words_and_gives_the_same_ids():
+    texts = [f"Word{i} and word{i // 2}, it's {i}" for i in range(4000)]
+    small = encoder(tokenizer_file(), 500)
+    found = list(small.encode(texts))
+    assert len(small.words) <= 500 + small.together // 2
+    assert len(small.words) < 2000
+    assert found == list(encoder(tokenizer_file()).encode(texts))
+
+
 def test_pieces_round_trip_through_their_places(docs_of):
     rows = [(i, "word " * (i % 40)) for i in range(100)] + [(200, None), (201, ""), (202, "a b c"), (202, "a b c"), (None, "x")]
     pieces = token_pieces(docs_of(rows), capacity=16)
