@@ -112,12 +112,13 @@ def merge_readings(store: str, new: DataFrame, work: str) -> list[datetime.date]
     days = sorted(r.day for r in rows.select("day").distinct().collect())
     if days:
         before = sinks.stored(new.sparkSession, store, f"{READINGS_SCHEMA}, day date").where(F.col("day").isin(days))
-        # stored rows of other points pass as they are; only those of a merged point's day are shuffled to be compared
+        # stored rows of other points pass as they are, still gathered by day; only those of a merged point's day are
+        # shuffled, to be compared and gathered again with the new ones
         point_days = F.broadcast(rows.select("point", "day").distinct())
         others = before.join(point_days, ["point", "day"], "left_anti")
         compared = before.join(point_days, ["point", "day"], "left_semi").join(rows.select("point", "date"), ["point", "date"], "left_anti")
-        merged = _written_once(rows.unionByName(others).unionByName(compared), f"{work}/merged")
-        sinks.replace_partitions(merged, store, "day")
+        merged = _written_once(rows.unionByName(compared).hint("rebalance", "day").unionByName(others), f"{work}/merged")
+        sinks.replace_partitions(merged, store, "day", gathered=True)
     return days
 
 
@@ -134,8 +135,7 @@ def refresh_resampled(
     if not days:
         return
     affected = readings.where(F.to_date("date").isin(days))
-    means = resample_ops.resample_points(affected, bounds, step).withColumn("day", F.to_date("date"))
-    sinks.replace_partitions(sinks.with_every_day(means, days), series, "day")
+    sinks.replace_partitions(resample_ops.resample_days(affected, bounds, days, step), series, "day", gathered=True)
 
 
 # ---------------------------------------------------------------- jobs
@@ -171,7 +171,7 @@ def incremental_resample_after_upsert(
     run, bounds = run_folder(spark, "incremental-resample"), tables.bounds(spark, folder)
     readings, series = f"{run}/readings", f"{run}/series"
     store_by_day(tables.readings(spark, folder), readings)
-    store_by_day(resample_ops.resample_points(stored_readings(spark, readings), bounds, step), series)
+    sinks.replace_partitions(resample_ops.resample_days(stored_readings(spark, readings), bounds, step=step), series, "day", gathered=True)
     new = new_readings(tables.export_lines(spark, folder), loaded_at or _now())
     days = merge_readings(readings, new, f"{run}/merge")
     refresh_resampled(series, stored_readings(spark, readings), days, bounds, step)

@@ -96,6 +96,22 @@ def test_incremental_refresh_equals_recompute(spark, sf001, scratch):
         assert_same_rows(conversion.stored_series(spark, series), expected, ["point", "date"], 1e-12)
 
 
+def test_daily_means_are_shuffled_once(spark, sf001, scratch):
+    readings, bounds = tables.readings(spark, sf001), tables.bounds(spark, sf001)
+    days = [dt.date(2019, 5, 1), dt.date(1999, 1, 1)]
+    means = resample_ops.resample_days(readings, bounds.where("false"), days)
+    found = means.where("date IS NOT NULL")
+    assert_same_rows(found.drop("day").select("point", "date", "value"), resample_ops.resample_points(readings, bounds.where("false")).toPandas(), ["point", "date"], 1e-12)
+    assert found.where("day != to_date(date)").isEmpty()
+    assert sorted(r.day for r in means.where("date IS NULL").collect()) == sorted(days)
+    shuffles = [line for line in means._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning(" in line]
+    assert len(shuffles) == 1
+    conversion.store_by_day(readings, f"{scratch}/readings")
+    sinks.replace_partitions(means, f"{scratch}/series", "day", gathered=True)
+    files = [file.parent.name for file in pathlib.Path(f"{scratch}/series").rglob("*.parquet")]
+    assert all(files.count(day) <= resample_ops.DAY_PARTS for day in files)
+
+
 def test_refresh_clears_a_day_left_without_readings(spark, scratch):
     at = dt.datetime(2019, 5, 1, 10)
     series = f"{scratch}/series"
